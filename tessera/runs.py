@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.jobs.curation import MissingParameter, bronze_to_silver, run_log
+from tessera.jobs.lakehouse import Lakehouse, utc_now
+from tessera.jobs.refresh import silver_to_gold
 from tessera.plans import gold, views
 from tessera.plans.silver import RawLayer
 from tessera.session import use_utc
+from tessera.sources.raw import RawFolder
 
 
 def layer(spark: SparkSession, raw_dir: str) -> RawLayer:
@@ -126,3 +130,60 @@ def program_budget_by_pillar(spark: SparkSession, raw_dir: str) -> DataFrame:
         views.vw_pillar_categories(pillars),
         views.vw_programs(lay.silver("Project"), lay.silver("ProjectSummary")),
     )
+
+
+# ------------------------------------------------------------- loading runs
+
+def loaded_lakehouse(spark: SparkSession, raw_dir: str) -> Lakehouse:
+    """A fresh, isolated deployment whose control tables are seeded from ``raw_dir``."""
+    lake = Lakehouse.isolated(spark, raw_dir)
+    raw = RawFolder(spark, raw_dir)
+    lake.seed_control_tables(raw.table("entity"), raw.table("entity_schema"))
+    return lake
+
+
+def curated_lakehouse(spark: SparkSession, raw_dir: str) -> tuple[Lakehouse, DataFrame]:
+    """A fresh deployment after curating every available entity, with its audit rows."""
+    lake = loaded_lakehouse(spark, raw_dir)
+    return lake, bronze_to_silver(lake, None, "yes")
+
+
+def curate_all_entities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curate every available entity on a fresh catalog; the audit rows appended."""
+    return curated_lakehouse(spark, raw_dir)[1]
+
+
+def curate_selected_entities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curate a loosely written list of entity names; unknown or unavailable ones are skipped."""
+    lake = loaded_lakehouse(spark, raw_dir)
+    return bronze_to_silver(lake, ' "project" ,CENSUSTRACT, Tranche,no_such_entity', "no")
+
+
+def curate_rerun_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curate everything twice; the second run upserts by key. Audit rows of the second run."""
+    lake, _ = curated_lakehouse(spark, raw_dir)
+    return bronze_to_silver(lake, None, "yes")
+
+
+def curate_reject_empty_request(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A request naming no entity and not asking for all is logged and refused."""
+    lake = loaded_lakehouse(spark, raw_dir)
+    at = utc_now()
+    try:
+        bronze_to_silver(lake, "  ", "No", run_time=at)
+    except MissingParameter:
+        return run_log(lake, at)
+    raise AssertionError("a blank request must be refused")
+
+
+def gold_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curate, then rebuild the four core gold tables; their audit rows."""
+    lake, _ = curated_lakehouse(spark, raw_dir)
+    return silver_to_gold(lake)
+
+
+def gold_refresh_treasury(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curate and refresh, then rebuild the treasury dimension and allocation fact on request."""
+    lake, _ = curated_lakehouse(spark, raw_dir)
+    silver_to_gold(lake)
+    return silver_to_gold(lake, gold.TREASURY_MODELS)
