@@ -10,13 +10,21 @@ data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.functions.keys import budget_allocation
+from tessera.functions.rules import resolve_rules_column
 
 from tessera.jobs.curation import MissingParameter, bronze_to_silver, run_log
 from tessera.jobs.lakehouse import Lakehouse, utc_now
 from tessera.jobs.refresh import silver_to_gold
-from tessera.plans import gold, views
+from tessera.jobs import quarantine
+from tessera.operators import hierarchy, similarity
+from tessera.plans import estimates, gold, quality, reports, views
 from tessera.plans.silver import RawLayer
 from tessera.session import use_utc
+from tessera.sources import control
+from tessera.sources.control import Entity
 from tessera.sources.raw import RawFolder
 
 
@@ -187,3 +195,234 @@ def gold_refresh_treasury(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake, _ = curated_lakehouse(spark, raw_dir)
     silver_to_gold(lake)
     return silver_to_gold(lake, gold.TREASURY_MODELS)
+
+
+# ------------------------------------------------------------- control metadata
+
+def select_entities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Entities a curation run with flag ' Yes ' processes (all available ones)."""
+    lay = layer(spark, raw_dir)
+    return control.select_entities(lay.entities, "Project", " Yes ").select(
+        "EntityId", "EntityName", "BronzeTableName", "SilverTableName", "LoadType"
+    )
+
+
+def entity_mappings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Column mappings of entity QuarterlyCensusAmount, in mapping order."""
+    lay = layer(spark, raw_dir)
+    return control.mappings_of(lay.entities, lay.mappings, "QuarterlyCensusAmount").select(
+        "EntitySchemaId", "BronzeColumnName", "SilverColumnName", "SilverDataType", "IsPrimaryKey", "CleansingRule"
+    )
+
+
+def resolve_cleansing_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each mapping's rule list resolved to the ordered operations cleansing applies."""
+    lay = layer(spark, raw_dir)
+    return lay.mappings.select("EntitySchemaId", resolve_rules_column(F.col("CleansingRule")).alias("ops"))
+
+
+# ----------------------------------------------------------------- data quality
+
+BRONZE_ENTITIES = {
+    "project": "Project",
+    "project_summary": "ProjectSummary",
+    "spending_group": "SpendingGroup",
+    "spending_category": "SpendingCategory",
+    "department": "Department",
+    "expenditure_category": "ExpenditureCategory",
+    "expenditure_category_group": "ExpenditureCategoryGroup",
+    "census_tract": "CensusTract",
+    "quarterly_report": "QuarterlyReport",
+    "quarterly_census_amount": "QuarterlyCensusAmount",
+}
+
+
+def _available(lay: RawLayer) -> list:
+    return [Entity.from_row(r) for r in control.available(lay.entities).orderBy("EntityId").collect()]
+
+
+def layer_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw rows and curated rows of every available entity."""
+    lay = layer(spark, raw_dir)
+    ents = _available(lay)
+    return quality.layer_counts(
+        {e.name: lay.bronze(e) for e in ents}, {e.name: lay.silver(e.name) for e in ents}
+    )
+
+
+def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct and padded values of every column of the raw and control tables."""
+    lay = layer(spark, raw_dir)
+    names = ["entity", "entity_schema", *BRONZE_ENTITIES]
+    return quality.column_profile({n: lay.raw(n) for n in names})
+
+
+def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw keys occurring in several rows of the re-extracted tables, with their versions."""
+    lay = layer(spark, raw_dir)
+    names = ["project", "project_summary", "quarterly_report", "quarterly_census_amount"]
+    return quality.duplicate_key_report({n: lay.raw(n) for n in names})
+
+
+def mapping_coverage_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mapped, key, missing and unmapped columns of every available entity."""
+    lay = layer(spark, raw_dir)
+    cols = {e.name: lay.bronze(e).columns for e in _available(lay)}
+    return quality.mapping_coverage_report(spark, lay.entities, lay.mappings, cols)
+
+
+def orphan_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NULL and unknown foreign keys per link across the silver tables."""
+    lay = layer(spark, raw_dir)
+    return quality.orphan_report({t: lay.silver(e) for t, e in BRONZE_ENTITIES.items()})
+
+
+def quarantine_invalid_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Split curated census amounts into valid rows and a quarantine with reasons.
+
+    Both tables are written (with an audit row of their counts) into a fresh
+    deployment; the quarantined ids and reasons are returned.
+    """
+    lake = loaded_lakehouse(spark, raw_dir)
+    lay = layer(spark, raw_dir)
+    checked = quality.validate_amounts(
+        lay.silver("QuarterlyCensusAmount"), lay.silver("CensusTract"), lay.silver("QuarterlyReport")
+    )
+    return quarantine.split_and_write(lake, checked).select("QuarterlyCensusAmountsId", "reasons")
+
+
+# ----------------------------------------------------------------------- reports
+
+def rollup_budget_by_pillar(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    pillars = _pillars(lay)
+    return reports.rollup_budget_by_pillar(gold.fact_budget_spending_by_program(lay.silver("Project"), pillars), pillars)
+
+
+def rollup_variance_by_district(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return reports.rollup_variance_by_district(lay.silver("QuarterlyCensusAmount"), lay.silver("CensusTract"))
+
+
+def budget_by_department(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return reports.budget_by_department(lay.silver("Department"), lay.silver("Project"))
+
+
+def budget_by_expenditure_group(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return reports.budget_by_expenditure_group(
+        lay.silver("Project"), lay.silver("ExpenditureCategory"), lay.silver("ExpenditureCategoryGroup")
+    )
+
+
+def spend_by_need_tier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return reports.spend_by_need_tier(lay.silver("QuarterlyCensusAmount"), lay.silver("CensusTract"))
+
+
+def quarterly_spend_by_project(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return reports.quarterly_spend_by_project(lay.silver("QuarterlyCensusAmount"), lay.silver("QuarterlyReport"))
+
+
+def spend_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return reports.spend_by_period(lay.silver("QuarterlyCensusAmount"), lay.silver("QuarterlyReport"))
+
+
+def top_tracts_by_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return reports.top_tracts_by_allocation(lay.silver("QuarterlyCensusAmount"), lay.silver("CensusTract"))
+
+
+def budget_rollup_department_pillar(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    pillars = _pillars(lay)
+    return reports.budget_rollup_department_pillar(
+        gold.fact_budget_spending_by_program(lay.silver("Project"), pillars), lay.silver("Project"), pillars
+    )
+
+
+def budget_vs_spend_by_project(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return reports.budget_vs_spend_by_project(
+        gold.fact_budget_spending_by_program(lay.silver("Project"), _pillars(lay)),
+        lay.silver("QuarterlyReport"),
+        lay.silver("QuarterlyCensusAmount"),
+    )
+
+
+def budget_revision_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.budget_revision_report(layer(spark, raw_dir).silver("Project"))
+
+
+def projects_created_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.projects_created_by_month(layer(spark, raw_dir).silver("Project"))
+
+
+def late_report_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.late_report_submissions(layer(spark, raw_dir).silver("QuarterlyReport"))
+
+
+def locations_per_project(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return reports.locations_per_project(lay.silver("QuarterlyCensusAmount"), lay.silver("QuarterlyReport"))
+
+
+def tract_coverage_by_district(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return reports.tract_coverage_by_district(lay.silver("CensusTract"), lay.silver("QuarterlyCensusAmount"))
+
+
+# --------------------------------------------------------------------- estimates
+
+def approx_distinct_projects_per_tract(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return estimates.approx_distinct_projects_per_tract(
+        lay.silver("QuarterlyCensusAmount"), lay.silver("QuarterlyReport")
+    )
+
+
+def approx_allocation_quantiles_by_district(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return estimates.approx_allocation_quantiles_by_district(
+        lay.silver("QuarterlyCensusAmount"), lay.silver("CensusTract")
+    )
+
+
+def heavy_hitter_tracts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return estimates.heavy_hitter_tracts(layer(spark, raw_dir).silver("QuarterlyCensusAmount"))
+
+
+def audit_sample_by_district(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return estimates.audit_sample_by_district(lay.silver("QuarterlyCensusAmount"), lay.silver("CensusTract"))
+
+
+def near_duplicate_summaries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of programs whose full descriptions are near copies (Jaccard of word 3-shingles)."""
+    pairs = similarity.near_duplicate_pairs(layer(spark, raw_dir).silver("ProjectSummary"), "ProjectId", "FullSummary")
+    return pairs.select(F.col("a").alias("project_a"), F.col("b").alias("project_b"), "similarity")
+
+
+# ------------------------------------------------------------------- hierarchy
+
+def project_hierarchy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top-level ancestor and depth of every project through parent links; loops flagged."""
+    walk = hierarchy.walk_hierarchy(layer(spark, raw_dir).silver("Project"))
+    return walk.resolved.select(
+        F.col("id").alias("ProjectId"), F.col("root_id").alias("root_project_id"), "depth", "in_cycle"
+    )
+
+
+def subtree_budget_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Budget allocation of each project together with all of its sub-projects."""
+    projects = layer(spark, raw_dir).silver("Project")
+    walk = hierarchy.walk_hierarchy(projects)
+    values = projects.select("ProjectId", budget_allocation().alias("BudgetAllocation"))
+    return hierarchy.subtree_totals(walk, values, "ProjectId", "BudgetAllocation").select(
+        "ProjectId",
+        F.col("descendant_count").cast("bigint").alias("descendant_count"),
+        F.col("subtree_total").alias("subtree_allocation"),
+    )
