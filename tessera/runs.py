@@ -11,23 +11,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.keys import budget_allocation
 from tessera.functions.rules import resolve_rules_column
 
-from tessera.jobs.curation import MissingParameter, bronze_to_silver, run_log
+from tessera.jobs.curation import MissingParameter, bronze_to_silver, mark_loaded, register_bronze, run_log
 from tessera.jobs.lakehouse import Lakehouse, utc_now
 from tessera.jobs.refresh import silver_to_gold
 from tessera.jobs import quarantine
-from tessera.operators import hierarchy, similarity
+from tessera.operators import hierarchy, identity, similarity, tables
 from tessera.plans import estimates, gold, quality, reports, views
 from tessera.plans.silver import RawLayer
 from tessera.session import use_utc
 from tessera.sources import control
-from tessera.sources.control import Entity
+from tessera.sources.control import ENTITY_SCHEMA, LOG_SCHEMA, MAPPING_SCHEMA, Entity
 from tessera.sources.raw import RawFolder
 
 
+LOCATION_SCHEMA = T.StructType([
+    T.StructField("LocationId", T.LongType()),
+    T.StructField("ServiceLocationAddress", T.StringType()),
+])
+
+
 def layer(spark: SparkSession, raw_dir: str) -> RawLayer:
     use_utc(spark)
     return RawLayer(spark, raw_dir)
@@ -426,3 +433,110 @@ def subtree_budget_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.col("descendant_count").cast("bigint").alias("descendant_count"),
         F.col("subtree_total").alias("subtree_allocation"),
     )
+
+
+# ------------------------------------------------------------ catalog set-up
+
+def create_control_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Create the control and audit tables (twice: the second run changes nothing); their columns."""
+    lake = Lakehouse.isolated(spark, raw_dir)
+    lake.create_control_tables()
+    lake.create_control_tables()
+    declared = {
+        "entity": (lake.entity_table, ENTITY_SCHEMA),
+        "entity_schema": (lake.mapping_table, MAPPING_SCHEMA),
+        "entity_log": (lake.log_table, LOG_SCHEMA),
+    }
+    rows = []
+    for short, (qualified, schema) in declared.items():
+        stored = {f.name: f.dataType.simpleString() for f in spark.table(qualified).schema.fields}
+        for position, f in enumerate(schema.fields, start=1):
+            rows.append((short, position, f.name, stored[f.name]))
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+def register_bronze_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Register every available entity's raw files under a table name; rows read through each name."""
+    lake = loaded_lakehouse(spark, raw_dir)
+    frames = []
+    for row in control.available(lake.entities()).orderBy("EntityId").collect():
+        entity = Entity.from_row(row)
+        name = register_bronze(lake, entity)
+        register_bronze(lake, entity)
+        frames.append(
+            spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(entity.bronze_table).alias("table_name"), "row_count"
+            )
+        )
+    return union_all(frames)
+
+
+def update_load_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mark entity 'Project' incremental and stamp its extraction time; the entity table after."""
+    lake = loaded_lakehouse(spark, raw_dir)
+    mark_loaded(lake, "Project", utc_now())
+    return lake.entities()
+
+
+def publish_reporting_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curate, refresh gold, publish the five views twice; rows each view returns."""
+    lake, _ = curated_lakehouse(spark, raw_dir)
+    silver_to_gold(lake)
+    bodies = views.view_sql(lake.gold_database, {
+        "project": lake.silver_table(lake.entity("Project")),
+        "project_summary": lake.silver_table(lake.entity("ProjectSummary")),
+    })
+    views.publish_views(spark, lake.reporting_database, bodies)
+    names = views.publish_views(spark, lake.reporting_database, bodies)
+    return union_all([
+        spark.table(q).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
+        for v, q in zip(bodies, names)
+    ])
+
+
+def reconcile_silver_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """After curation: logged rows, table rows and distinct keys of every silver table."""
+    lake, log = curated_lakehouse(spark, raw_dir)
+    frames = []
+    for rec in log.collect():
+        entity = lake.entity(rec["EntityName"])
+        keys = [m.target for m in control.collect_mappings(
+            control.mappings_of(lake.entities(), lake.mappings(), entity.name)) if m.is_key]
+        table = spark.table(lake.silver_table(entity))
+        null_key = F.lit(False)
+        for k in keys:
+            null_key = null_key | F.col(k).isNull()
+        frames.append(table.agg(
+            F.count(F.lit(1)).alias("table_rows"),
+            F.count_distinct(*[F.col(k) for k in keys]).alias("_non_null_keys"),
+            F.max(F.when(null_key, 1).otherwise(0)).alias("_null_key"),
+        ).select(
+            F.lit(entity.name).alias("EntityName"),
+            F.lit(rec["SilverCount"]).cast("bigint").alias("logged_rows"),
+            "table_rows",
+            (F.col("_non_null_keys") + F.col("_null_key")).cast("bigint").alias("distinct_keys"),
+        ))
+    out = union_all(frames)
+    return out.withColumn(
+        "consistent", (F.col("logged_rows") == F.col("table_rows")) & (F.col("table_rows") == F.col("distinct_keys"))
+    )
+
+
+def assign_location_identity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A service-location dimension: each distinct address with a generated identity id."""
+    lake = loaded_lakehouse(spark, raw_dir)
+    lake.namespace.ensure_database(*lake.gold_schema)
+    table = lake.gold_table("dim_service_location")
+    tables.create_typed_table(spark, table, LOCATION_SCHEMA)
+    addresses = layer(spark, raw_dir).silver("QuarterlyCensusAmount").select("ServiceLocationAddress").where(
+        F.col("ServiceLocationAddress").isNotNull()
+    )
+    identity.assign_identity(addresses, table, "LocationId", ["ServiceLocationAddress"])
+    return spark.table(table)
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
