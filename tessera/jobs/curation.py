@@ -58,18 +58,28 @@ def curate_entity(lake: Lakehouse, entity: Entity) -> tuple[str, int, int, bool]
     raw_rows, curated_rows = Observation("raw_rows"), Observation("curated_rows")
     curated = cleanse(raw.observe(raw_rows, F.count(F.lit(1)).alias("n")), mappings, lenient=lake.lenient)
     batch = curated.frame.observe(curated_rows, F.count(F.lit(1)).alias("n"))
+    operation = write_silver(lake, entity, batch, curated.keys)
+    return operation, int(raw_rows.get["n"]), int(curated_rows.get["n"]), bool(curated.keys)
+
+
+def write_silver(lake: Lakehouse, entity: Entity, batch: DataFrame, keys) -> str:
+    """Write a curated batch to the entity's silver table; returns the operation label.
+
+    Absent target: created.  Present and ``Incremental`` with a key: upsert by
+    key.  Otherwise: all rows replaced, the schema growing to the union of old
+    and new columns.
+    """
+    spark = lake.spark
     target = lake.silver_table(entity)
     lake.namespace.ensure_database(entity.silver_catalog, entity.silver_schema)
     if not tables.exists(spark, target):
         tables.write_new(batch, target, entity.silver_format)
-        operation = audit.OP_CREATED
-    elif entity.load_type == LOAD_INCREMENTAL and curated.keys:
-        tables.upsert(batch, target, curated.keys)
-        operation = audit.OP_MERGE
-    else:
-        tables.overwrite_merge_schema(batch, target, entity.silver_format)
-        operation = audit.OP_OVERWRITE
-    return operation, int(raw_rows.get["n"]), int(curated_rows.get["n"]), bool(curated.keys)
+        return audit.OP_CREATED
+    if entity.load_type == LOAD_INCREMENTAL and keys:
+        tables.upsert(batch, target, keys)
+        return audit.OP_MERGE
+    tables.overwrite_merge_schema(batch, target, entity.silver_format)
+    return audit.OP_OVERWRITE
 
 
 def mark_loaded(lake: Lakehouse, entity_name: str, at: datetime, keyed: bool = True) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.plans.silver import with_silver
 from tessera.sources.catalog import quote
 
 # Characters that count as padding at either end of a text value: space, tab, no-break space.
@@ -221,3 +222,35 @@ def layer_counts(raw: Mapping[str, DataFrame], curated: Mapping[str, DataFrame])
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the raw tables (registered as views under their names).
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, {k} AS key_value, sum(n) AS row_count, count(*) AS version_count
+FROM (SELECT {k}, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY {k} HAVING sum(n) > 1"""
+    .replace("GROUP BY ALL", "GROUP BY " + cols)
+    for t, k, cols in [
+        ("project", "ProjectId", "ProjectId, " + ", ".join([
+            "ProjectName", "ProjectCode", "DepartmentId", "StatusId", "SpendingCategoryId", "ProgramTypeId",
+            "ExpenditureCategoryId", "TrancheID", "ParentProjectId", "CreateDate", "ApprovedDate", "LaunchDate",
+            "PlannedEndDate", "BudgetAmount", "RevisedAmount", "ExpenditureAmount", "IsARPA", "IsSubproject",
+            "IsArchived", "ClosureDate", "WithdrawlDate", "PlanZAmount"])),
+        ("project_summary", "ProjectId",
+         "ProjectId, ExecutiveSummary, BroaderImpactStatement, FullSummary, ShortSummary"),
+        ("quarterly_report", "QuarterlyReportId",
+         "QuarterlyReportId, ProjectId, QuarterlyPeriodId, SubmitterId, LocationDocId, SubmitDate, PositionTotal"),
+        ("quarterly_census_amount", "QuarterlyCensusAmountsId",
+         "QuarterlyCensusAmountsId, QuarterlyReportId, CensusTractId, ServiceLocationAddress, Allocation, Expenditure"),
+    ]
+)
+
+ORPHAN_REPORT_SQL = with_silver("\nUNION ALL\n".join(
+    f"""SELECT '{child}.{column}' AS link, count(*) AS child_rows,
+       count(*) FILTER (WHERE c.{column} IS NULL) AS null_refs,
+       count(*) FILTER (WHERE c.{column} IS NOT NULL AND c.{column} NOT IN (SELECT {key} FROM s_{parent} WHERE {key} IS NOT NULL)) AS orphan_refs,
+       count(DISTINCT c.{column}) FILTER (WHERE c.{column} NOT IN (SELECT {key} FROM s_{parent} WHERE {key} IS NOT NULL)) AS orphan_values
+FROM s_{child} c"""
+    for child, column, parent, key in ORPHAN_LINKS
+), *sorted({t for link in ORPHAN_LINKS for t in (link[0], link[2])}))

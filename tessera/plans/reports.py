@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import budget_allocation
+from tessera.plans.silver import with_silver
 
 # Reporting periods: period 1 starts on this date; each period is three months.
 FIRST_PERIOD_START = "2021-04-01"
@@ -295,3 +296,131 @@ def tract_coverage_by_district(tracts: DataFrame, amounts: DataFrame) -> DataFra
             "served_population"
         ),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL stating each report over the raw tables (silver batches as CTEs).
+
+
+_ALLOC = "coalesce(p.RevisedAmount, p.BudgetAmount)"
+_PROGRAM_FACT = """
+    SELECT p.ProjectId, sc.SpendingCategoryId, sg.SpendingGroupId, p.DepartmentId,
+           coalesce(p.RevisedAmount, p.BudgetAmount) AS BudgetAllocation
+    FROM s_project p
+    JOIN s_spending_category sc ON sc.SpendingCategoryId = p.SpendingCategoryId
+    JOIN s_spending_group sg ON sg.SpendingGroupId = sc.SpendingGroupId"""
+
+ROLLUP_BUDGET_BY_PILLAR_SQL = with_silver(f"""
+SELECT f.SpendingGroupId,
+       CASE upper(left(sg.GroupName, 18))
+            WHEN 'STRATEGIC PILLAR 1' THEN 'FIRST PILLAR'
+            WHEN 'STRATEGIC PILLAR 2' THEN 'SECOND PILLAR'
+            WHEN 'STRATEGIC PILLAR 3' THEN 'THIRD PILLAR' END AS SpendingGroupOrder,
+       sg.GroupName AS SpendingGroup,
+       count(*) AS program_count, sum(f.BudgetAllocation) AS total_allocation
+FROM ({_PROGRAM_FACT}) f JOIN s_spending_group sg ON sg.SpendingGroupId = f.SpendingGroupId
+GROUP BY f.SpendingGroupId, sg.GroupName""", "project", "spending_category", "spending_group")
+
+ROLLUP_VARIANCE_BY_DISTRICT_SQL = with_silver("""
+SELECT t.SupervisorDistrict, count(*) AS amount_rows, sum(a.Allocation) AS total_allocation,
+       sum(a.Expenditure) AS total_expenditure, sum(a.Allocation - a.Expenditure) AS total_variance
+FROM s_quarterly_census_amount a JOIN s_census_tract t ON t.CensusTractId = a.CensusTractId
+GROUP BY t.SupervisorDistrict""", "quarterly_census_amount", "census_tract")
+
+BUDGET_BY_DEPARTMENT_SQL = with_silver(f"""
+SELECT d.DepartmentId, d.DeptName, count(p.ProjectId) AS project_count, sum({_ALLOC}) AS total_allocation
+FROM s_department d LEFT JOIN s_project p ON p.DepartmentId = d.DepartmentId
+GROUP BY d.DepartmentId, d.DeptName""", "department", "project")
+
+BUDGET_BY_EXPENDITURE_GROUP_SQL = with_silver(f"""
+SELECT g.ExpenditureCategoryGroupId, g.GroupName, count(p.ProjectId) AS project_count,
+       sum({_ALLOC}) AS total_allocation
+FROM s_expenditure_category_group g
+LEFT JOIN s_expenditure_category c ON c.ExpenditureCategoryGroupId = g.ExpenditureCategoryGroupId
+LEFT JOIN s_project p ON p.ExpenditureCategoryId = c.ExpenditureCategoryId
+GROUP BY g.ExpenditureCategoryGroupId, g.GroupName""", "expenditure_category_group", "expenditure_category", "project")
+
+SPEND_BY_NEED_TIER_SQL = with_silver("""
+WITH served AS (
+    SELECT a.CensusTractId, count(*) AS n, sum(a.Allocation) AS alloc, sum(a.Expenditure) AS spent
+    FROM s_quarterly_census_amount a GROUP BY a.CensusTractId)
+SELECT t.HPINeedTier, count(*) AS tract_count, sum(s.n) AS amount_rows,
+       sum(s.alloc) AS total_allocation, sum(s.spent) AS total_expenditure,
+       CASE WHEN sum(t.TotalPopulation) <> 0 AND sum(s.alloc) IS NOT NULL
+            THEN CAST(sum(s.alloc) AS DOUBLE) / CAST(sum(t.TotalPopulation) AS DOUBLE) END AS allocation_per_resident
+FROM served s JOIN s_census_tract t ON t.CensusTractId = s.CensusTractId
+GROUP BY t.HPINeedTier""", "quarterly_census_amount", "census_tract")
+
+QUARTERLY_SPEND_BY_PROJECT_SQL = with_silver("""
+SELECT r.ProjectId, r.QuarterlyPeriodId, count(DISTINCT a.QuarterlyReportId) AS report_count, count(*) AS amount_rows,
+       sum(a.Allocation) AS total_allocation, sum(a.Expenditure) AS total_expenditure
+FROM s_quarterly_census_amount a JOIN s_quarterly_report r ON r.QuarterlyReportId = a.QuarterlyReportId
+GROUP BY r.ProjectId, r.QuarterlyPeriodId""", "quarterly_census_amount", "quarterly_report")
+
+SPEND_BY_PERIOD_SQL = with_silver("""
+SELECT QuarterlyPeriodId, total_allocation, total_expenditure,
+       sum(total_expenditure) OVER (ORDER BY QuarterlyPeriodId) AS cumulative_expenditure
+FROM (SELECT r.QuarterlyPeriodId, sum(a.Allocation) AS total_allocation, sum(a.Expenditure) AS total_expenditure
+      FROM s_quarterly_census_amount a JOIN s_quarterly_report r ON r.QuarterlyReportId = a.QuarterlyReportId
+      GROUP BY r.QuarterlyPeriodId)""", "quarterly_census_amount", "quarterly_report")
+
+TOP_TRACTS_BY_ALLOCATION_SQL = with_silver("""
+SELECT CAST(row_number() OVER (ORDER BY total_allocation DESC, CensusTractId) AS INTEGER) AS rank,
+       CensusTractId, GeoId, total_allocation
+FROM (SELECT t.CensusTractId, t.GeoId, sum(a.Allocation) AS total_allocation
+      FROM s_quarterly_census_amount a JOIN s_census_tract t ON t.CensusTractId = a.CensusTractId
+      GROUP BY t.CensusTractId, t.GeoId HAVING sum(a.Allocation) IS NOT NULL)
+QUALIFY rank <= 10""", "quarterly_census_amount", "census_tract")
+
+BUDGET_ROLLUP_DEPARTMENT_PILLAR_SQL = with_silver(f"""
+SELECT CASE GROUPING(DepartmentId, SpendingGroupId) WHEN 0 THEN 'department_pillar'
+            WHEN 1 THEN 'department' ELSE 'total' END AS level,
+       DepartmentId, SpendingGroupId, count(*) AS program_count, sum(BudgetAllocation) AS total_allocation
+FROM ({_PROGRAM_FACT}) f
+GROUP BY ROLLUP (DepartmentId, SpendingGroupId)""", "project", "spending_category", "spending_group")
+
+BUDGET_VS_SPEND_BY_PROJECT_SQL = with_silver(f"""
+WITH spent AS (
+    SELECT r.ProjectId, sum(a.Expenditure) AS reported_expenditure
+    FROM s_quarterly_census_amount a JOIN s_quarterly_report r ON r.QuarterlyReportId = a.QuarterlyReportId
+    GROUP BY r.ProjectId)
+SELECT f.ProjectId, f.BudgetAllocation, s.reported_expenditure,
+       CASE WHEN f.BudgetAllocation <> 0
+            THEN CAST(s.reported_expenditure AS DOUBLE) / CAST(f.BudgetAllocation AS DOUBLE) END AS spend_ratio
+FROM ({_PROGRAM_FACT}) f LEFT JOIN spent s ON s.ProjectId = f.ProjectId""",
+    "project", "spending_category", "spending_group", "quarterly_census_amount", "quarterly_report")
+
+BUDGET_REVISION_REPORT_SQL = with_silver("""
+SELECT ProjectId, BudgetAmount, RevisedAmount, RevisedAmount - BudgetAmount AS revision,
+       CASE WHEN BudgetAmount <> 0
+            THEN 100.0 * CAST(RevisedAmount - BudgetAmount AS DOUBLE) / CAST(BudgetAmount AS DOUBLE) END AS revision_pct
+FROM s_project WHERE BudgetAmount <> RevisedAmount""", "project")
+
+PROJECTS_CREATED_BY_MONTH_SQL = with_silver("""
+SELECT month_start, created, sum(created) OVER (ORDER BY month_start) AS cumulative_created, total_budget
+FROM (SELECT CAST(date_trunc('month', CreateDate AT TIME ZONE 'UTC') AS DATE) AS month_start,
+             count(*) AS created, sum(BudgetAmount) AS total_budget
+      FROM s_project GROUP BY 1)""", "project")
+
+LATE_REPORT_SUBMISSIONS_SQL = with_silver("""
+SELECT * FROM (
+    SELECT QuarterlyReportId, ProjectId, QuarterlyPeriodId, SubmitDate,
+           CAST(floor((epoch(SubmitDate) - epoch(CAST(DATE '2021-04-01' + to_months(3 * QuarterlyPeriodId) AS TIMESTAMP)
+                       AT TIME ZONE 'UTC')) / 86400) AS INTEGER) AS days_late
+    FROM s_quarterly_report
+    WHERE SubmitDate IS NOT NULL AND QuarterlyPeriodId BETWEEN 1 AND 23)
+WHERE days_late > 45""", "quarterly_report")
+
+LOCATIONS_PER_PROJECT_SQL = with_silver("""
+SELECT r.ProjectId, count(DISTINCT lower(a.ServiceLocationAddress)) AS location_count,
+       count(DISTINCT a.CensusTractId) AS tract_count, count(*) AS amount_rows
+FROM s_quarterly_census_amount a JOIN s_quarterly_report r ON r.QuarterlyReportId = a.QuarterlyReportId
+GROUP BY r.ProjectId""", "quarterly_census_amount", "quarterly_report")
+
+TRACT_COVERAGE_BY_DISTRICT_SQL = with_silver("""
+WITH served AS (SELECT DISTINCT CensusTractId FROM s_quarterly_census_amount WHERE CensusTractId IS NOT NULL)
+SELECT t.SupervisorDistrict, count(*) AS tract_count, count(s.CensusTractId) AS served_tracts,
+       sum(t.TotalPopulation) AS population,
+       coalesce(sum(CASE WHEN s.CensusTractId IS NOT NULL THEN t.TotalPopulation END), 0) AS served_population
+FROM s_census_tract t LEFT JOIN served s ON s.CensusTractId = t.CensusTractId
+GROUP BY t.SupervisorDistrict""", "census_tract", "quarterly_census_amount")

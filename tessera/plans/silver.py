@@ -76,3 +76,99 @@ class RawLayer:
 
     def raw(self, table: str) -> DataFrame:
         return self.folder.table(table)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL stating each silver batch over the raw tables (registered as views
+# under their names): trimmed text ('trim' removes spaces only), timestamps cut
+# to whole seconds, and per key the greatest version of the other columns in
+# column order (NULL lowest).
+
+def _greatest_per_key(select: str, table: str, key: str, others: list[str]) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in others)
+    return (
+        f"SELECT * FROM (SELECT {select} FROM {table}) "
+        f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
+    )
+
+
+SILVER_PROJECT_SQL = _greatest_per_key(
+    "ProjectId, trim(ProjectName, ' ') AS ProjectName, upper(trim(ProjectCode, ' ')) AS ProjectCode, "
+    "DepartmentId, StatusId, SpendingCategoryId, ProgramTypeId, ExpenditureCategoryId, TrancheID, ParentProjectId, "
+    "date_trunc('second', CreateDate) AS CreateDate, date_trunc('second', ApprovedDate) AS ApprovedDate, "
+    "date_trunc('second', LaunchDate) AS LaunchDate, date_trunc('second', PlannedEndDate) AS PlannedEndDate, "
+    "BudgetAmount, RevisedAmount, ExpenditureAmount, IsARPA, IsSubproject, IsArchived, ClosureDate, WithdrawlDate, "
+    "PlanZAmount",
+    "project", "ProjectId",
+    ["ProjectName", "ProjectCode", "DepartmentId", "StatusId", "SpendingCategoryId", "ProgramTypeId",
+     "ExpenditureCategoryId", "TrancheID", "ParentProjectId", "CreateDate", "ApprovedDate", "LaunchDate",
+     "PlannedEndDate", "BudgetAmount", "RevisedAmount", "ExpenditureAmount", "IsARPA", "IsSubproject",
+     "IsArchived", "ClosureDate", "WithdrawlDate", "PlanZAmount"],
+)
+SILVER_PROJECT_SUMMARY_SQL = _greatest_per_key(
+    "ProjectId, trim(ExecutiveSummary, ' ') AS ExecutiveSummary, "
+    "trim(BroaderImpactStatement, ' ') AS BroaderImpactStatement, trim(FullSummary, ' ') AS FullSummary, "
+    "trim(ShortSummary, ' ') AS ShortSummary",
+    "project_summary", "ProjectId", ["ExecutiveSummary", "BroaderImpactStatement", "FullSummary", "ShortSummary"],
+)
+SILVER_SPENDING_GROUP_SQL = _greatest_per_key(
+    "SpendingGroupId, trim(GroupName, ' ') AS GroupName", "spending_group", "SpendingGroupId", ["GroupName"]
+)
+SILVER_SPENDING_CATEGORY_SQL = _greatest_per_key(
+    "SpendingCategoryId, trim(CategoryName, ' ') AS CategoryName, SpendingGroupId",
+    "spending_category", "SpendingCategoryId", ["CategoryName", "SpendingGroupId"],
+)
+SILVER_DEPARTMENT_SQL = _greatest_per_key(
+    "DepartmentId, trim(DeptName, ' ') AS DeptName, trim(DeptNameAD, ' ') AS DeptNameAD, "
+    "upper(trim(DeptAbbreviation, ' ')) AS DeptAbbreviation",
+    "department", "DepartmentId", ["DeptName", "DeptNameAD", "DeptAbbreviation"],
+)
+SILVER_EXPENDITURE_CATEGORY_SQL = _greatest_per_key(
+    "ExpenditureCategoryId, ExpenditureCategoryGroupId, DisplayOrder, trim(CategoryNumber, ' ') AS CategoryNumber, "
+    "trim(CategoryName, ' ') AS CategoryName",
+    "expenditure_category", "ExpenditureCategoryId",
+    ["ExpenditureCategoryGroupId", "DisplayOrder", "CategoryNumber", "CategoryName"],
+)
+SILVER_EXPENDITURE_CATEGORY_GROUP_SQL = _greatest_per_key(
+    "ExpenditureCategoryGroupId, trim(GroupNumber, ' ') AS GroupNumber, trim(GroupName, ' ') AS GroupName",
+    "expenditure_category_group", "ExpenditureCategoryGroupId", ["GroupNumber", "GroupName"],
+)
+SILVER_CENSUS_TRACT_SQL = _greatest_per_key(
+    "CensusTractId, trim(GeoId, ' ') AS GeoId, trim(SupervisorDistrict, ' ') AS SupervisorDistrict, "
+    "trim(SPA, ' ') AS SPA, trim(HPINeedTier, ' ') AS HPINeedTier, MedianIncome, IsIncomeAboveMedian, "
+    "AvgHouseholdSize, TotalPopulation, BelowFPL",
+    "census_tract", "CensusTractId",
+    ["GeoId", "SupervisorDistrict", "SPA", "HPINeedTier", "MedianIncome", "IsIncomeAboveMedian",
+     "AvgHouseholdSize", "TotalPopulation", "BelowFPL"],
+)
+SILVER_QUARTERLY_REPORT_SQL = _greatest_per_key(
+    "QuarterlyReportId, ProjectId, QuarterlyPeriodId, SubmitterId, LocationDocId, "
+    "date_trunc('second', SubmitDate) AS SubmitDate, PositionTotal",
+    "quarterly_report", "QuarterlyReportId",
+    ["ProjectId", "QuarterlyPeriodId", "SubmitterId", "LocationDocId", "SubmitDate", "PositionTotal"],
+)
+SILVER_QUARTERLY_CENSUS_AMOUNT_SQL = _greatest_per_key(
+    "QuarterlyCensusAmountsId, QuarterlyReportId, CensusTractId, "
+    "trim(ServiceLocationAddress, ' ') AS ServiceLocationAddress, Allocation, Expenditure",
+    "quarterly_census_amount", "QuarterlyCensusAmountsId",
+    ["QuarterlyReportId", "CensusTractId", "ServiceLocationAddress", "Allocation", "Expenditure"],
+)
+
+_SILVER_SQL = {
+    "project": SILVER_PROJECT_SQL,
+    "project_summary": SILVER_PROJECT_SUMMARY_SQL,
+    "spending_group": SILVER_SPENDING_GROUP_SQL,
+    "spending_category": SILVER_SPENDING_CATEGORY_SQL,
+    "department": SILVER_DEPARTMENT_SQL,
+    "expenditure_category": SILVER_EXPENDITURE_CATEGORY_SQL,
+    "expenditure_category_group": SILVER_EXPENDITURE_CATEGORY_GROUP_SQL,
+    "census_tract": SILVER_CENSUS_TRACT_SQL,
+    "quarterly_report": SILVER_QUARTERLY_REPORT_SQL,
+    "quarterly_census_amount": SILVER_QUARTERLY_CENSUS_AMOUNT_SQL,
+}
+
+
+def with_silver(body: str, *tables: str) -> str:
+    """``body`` preceded by CTEs ``s_<table>`` holding the silver batches of ``tables``."""
+    ctes = ",\n".join(f"s_{t} AS ({_SILVER_SQL[t]})" for t in tables)
+    return f"WITH {ctes}\n{body}"

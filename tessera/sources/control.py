@@ -190,3 +190,17 @@ def collect_mappings(mapping_rows: DataFrame) -> list[ColumnMapping]:
 
 def log_row_columns() -> list[Column]:
     return [F.col(f.name).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields]
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the control tables (registered as views under their names).
+
+SELECT_ENTITIES_SQL = """
+SELECT EntityId, EntityName, BronzeTableName, SilverTableName, LoadType
+FROM entity WHERE IsFileAvailableInBronze"""
+
+ENTITY_MAPPINGS_SQL = """
+SELECT s.EntitySchemaId, s.BronzeColumnName, s.SilverColumnName, s.SilverDataType, s.IsPrimaryKey, s.CleansingRule
+FROM entity_schema s JOIN entity e ON CAST(e.EntityId AS VARCHAR) = s.EntityId
+WHERE e.EntityName = 'QuarterlyCensusAmount'
+ORDER BY s.EntitySchemaId"""
