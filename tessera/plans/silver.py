@@ -171,4 +171,7 @@ _SILVER_SQL = {
 def with_silver(body: str, *tables: str) -> str:
     """``body`` preceded by CTEs ``s_<table>`` holding the silver batches of ``tables``."""
     ctes = ",\n".join(f"s_{t} AS ({_SILVER_SQL[t]})" for t in tables)
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{stripped[5:]}"
     return f"WITH {ctes}\n{body}"
