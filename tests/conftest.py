@@ -13,10 +13,7 @@ from pyspark.sql import SparkSession
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -51,4 +48,4 @@ def medium_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if False else os.path.join(data_root(), "..", "odd")
+    return os.path.join(data_root(), "odd")
