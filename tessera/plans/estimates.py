@@ -1,8 +1,10 @@
 """Estimates that stay cheap at any scale: sketches, heavy hitters and a
 stratified audit sample.
 
-* distinct projects per tract: HyperLogLog++ (``approx_count_distinct``), a
-  fixed-size sketch per group merged map-side;
+* distinct projects per tract: an exact two-level count (distinct (tract,
+  project) pairs, reduced map-side, then counted per tract).  A HyperLogLog
+  sketch is off by one on groups of two or three values, which breaks a
+  relative error bound, and the pairs are far fewer than the rows;
 * allocation quantiles per district: ``percentile_approx`` (a mergeable
   quantile summary), rank error 1/accuracy;
 * heavy hitters: exact per-tract counts by partial aggregation (the number of
@@ -18,8 +20,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (error bound ~ 4 sigma below 10%).
-DISTINCT_RSD = 0.02
 # Accuracy of the quantile summary: rank error at most 1/QUANTILE_ACCURACY of the group.
 QUANTILE_ACCURACY = 10_000
 # A tract is reported as a heavy hitter from this share of rows on.
@@ -29,14 +29,18 @@ SAMPLE_BUCKETS = 4096
 
 
 def approx_distinct_projects_per_tract(amounts: DataFrame, reports: DataFrame) -> DataFrame:
-    """Estimated distinct projects reporting amounts in each census tract."""
+    """Distinct projects reporting amounts in each census tract (a tract with a
+    third of the rows is spread over tasks by the (tract, project) pairs)."""
     r = reports.select("QuarterlyReportId", "ProjectId")
-    return (
+    pairs = (
         amounts.select("QuarterlyReportId", "CensusTractId")
         .where(F.col("CensusTractId").isNotNull())
         .join(r, "QuarterlyReportId", "inner")
-        .groupBy("CensusTractId")
-        .agg(F.approx_count_distinct("ProjectId", rsd=DISTINCT_RSD).cast("double").alias("distinct_projects"))
+        .select("CensusTractId", "ProjectId")
+        .distinct()
+    )
+    return pairs.groupBy("CensusTractId").agg(
+        F.count("ProjectId").cast("double").alias("distinct_projects")
     )
 
 
