@@ -11,9 +11,9 @@ of two shingle sets.  Comparing every pair is quadratic, so:
    agree on a whole band become candidate pairs (an equi-join on the band hash);
 3. candidates are verified with the exact Jaccard index of their shingle sets.
 
-With 20 bands of 5 rows a pair of similarity 0.9 becomes a candidate with
-probability above 1 - 1e-7, one of 0.7 with about 0.975, one of 0.3 with 0.05
-and one of 0.1 with 0.0002, so the candidate set stays close to the true result.
+With 16 bands of 4 rows a pair of similarity 0.9 becomes a candidate with
+probability above 1 - 1e-7, one of 0.7 with about 0.988, one of 0.3 with 0.12
+and one of 0.1 with 0.0016, so the candidate set stays close to the true result.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 SHINGLE_TOKENS = 3
-BANDS = 20
-ROWS = 5
+# 16 bands of 4 rows: 64 signature columns stay under the whole-stage codegen
+# field limit (100), so the signature aggregation runs as generated code.
+BANDS = 16
+ROWS = 4
 MIN_SIMILARITY = 0.8
 
 
@@ -64,8 +66,14 @@ def near_duplicate_pairs(
     bands: int = BANDS, rows: int = ROWS,
 ) -> DataFrame:
     """Pairs (a < b) of keys whose texts' shingle sets have Jaccard at least ``min_similarity``."""
-    sets = shingle_sets(df, key, text)
-    banded = minhash_bands(sets, bands, rows)
+    # Texts are few in bytes but costly to tokenize and hash: spread them over
+    # all shuffle partitions (an explicit count, which adaptive execution keeps).
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.select(key, text).repartition(parts, key)
+    # Materialized once (reliable checkpoint): both sides of the band join and
+    # the scoring read the sets, and tokenizing is the costly step.
+    sets = shingle_sets(spread, key, text).checkpoint(eager=True)
+    banded = minhash_bands(sets, bands, rows).checkpoint(eager=True)
     left = banded.select(F.col("_key").alias("a"), "band", "bucket")
     right = banded.select(F.col("_key").alias("b"), "band", "bucket")
     candidates = left.join(right, ["band", "bucket"], "inner").where(F.col("a") < F.col("b")).select("a", "b").distinct()
