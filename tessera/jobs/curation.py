@@ -23,6 +23,7 @@ from tessera.operators.cleanse import cleanse
 from tessera.sources.catalog import quote
 from tessera.sources.control import (
     LOAD_INCREMENTAL,
+    ColumnMapping,
     Entity,
     collect_mappings,
     is_blank_request,
@@ -49,12 +50,15 @@ def register_bronze(lake: Lakehouse, entity: Entity) -> str:
     return name
 
 
-def curate_entity(lake: Lakehouse, entity: Entity) -> tuple[str, int, int, bool]:
+def curate_entity(
+    lake: Lakehouse, entity: Entity, mappings: list[ColumnMapping] | None = None
+) -> tuple[str, int, int, bool]:
     """Load one entity; returns (operation, raw rows, curated rows, keyed)."""
     spark = lake.spark
     register_bronze(lake, entity)
     raw = scan_recursive(spark, lake.locate(entity), entity.bronze_format)
-    mappings = collect_mappings(mappings_of(lake.entities(), lake.mappings(), entity.name))
+    if mappings is None:
+        mappings = collect_mappings(mappings_of(lake.entities(), lake.mappings(), entity.name))
     raw_rows, curated_rows = Observation("raw_rows"), Observation("curated_rows")
     curated = cleanse(raw.observe(raw_rows, F.count(F.lit(1)).alias("n")), mappings, lenient=lake.lenient)
     batch = curated.frame.observe(curated_rows, F.count(F.lit(1)).alias("n"))
@@ -62,6 +66,17 @@ def curate_entity(lake: Lakehouse, entity: Entity) -> tuple[str, int, int, bool]
     return operation, int(raw_rows.get["n"]), int(curated_rows.get["n"]), bool(curated.keys)
 
 
+def mappings_by_entity(lake: Lakehouse, entity_ids: list[int]) -> dict[int, list[ColumnMapping]]:
+    """Mapping rows of the chosen entities, read once per run and grouped by entity id."""
+    wanted = [str(i) for i in entity_ids]
+    rows = lake.mappings().where(F.trim(F.col("EntityId").cast("string")).isin(wanted)).collect()
+    grouped: dict[int, list] = {}
+    for r in rows:
+        grouped.setdefault(int(str(r["EntityId"]).strip()), []).append(r)
+    return {k: sorted((ColumnMapping.from_row(r) for r in v), key=lambda m: (m.order is None, m.order or 0))
+            for k, v in grouped.items()}
+
+
 def write_silver(lake: Lakehouse, entity: Entity, batch: DataFrame, keys) -> str:
     """Write a curated batch to the entity's silver table; returns the operation label.
 
@@ -106,11 +121,12 @@ def bronze_to_silver(
         ])
         raise MissingParameter("an entity name is required unless all entities are requested")
     chosen = select_entities(lake.entities(), names, all_entities).orderBy("EntityId").collect()
+    by_entity = mappings_by_entity(lake, [r["EntityId"] for r in chosen])
     appended: list[audit.AuditRecord] = []
     for row in chosen:
         entity = Entity.from_row(row)
         try:
-            operation, raw_n, curated_n, keyed = curate_entity(lake, entity)
+            operation, raw_n, curated_n, keyed = curate_entity(lake, entity, by_entity.get(entity.entity_id, []))
             mark_loaded(lake, entity.name, at, keyed)
             record = audit.AuditRecord(
                 audit.STAGE_CURATION, entity.name, operation, audit.SUCCESS, at,
