@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
+
 
 @dataclass
 class Walk:
@@ -37,10 +39,6 @@ class Walk:
     jumps: list[DataFrame]
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def walk_hierarchy(nodes: DataFrame, node: str = "ProjectId", parent: str = "ParentProjectId") -> Walk:
     """Resolve every node's top-level ancestor and depth; flag nodes on or into loops.
 
@@ -51,7 +49,7 @@ def walk_hierarchy(nodes: DataFrame, node: str = "ProjectId", parent: str = "Par
     links = nodes.select(F.col(node).alias("id"), F.col(parent).alias("p")).where(F.col("id").isNotNull())
     known = ids.select(F.col("id").alias("p"))
     # First pointer: the parent when it exists, else none (the node is a root).
-    step = _checkpoint(
+    step = checkpointed(
         links.join(known.withColumn("_ok", F.lit(True)), "p", "left").select(
             "id",
             F.when(F.col("_ok"), F.col("p")).alias("up"),
@@ -65,7 +63,7 @@ def walk_hierarchy(nodes: DataFrame, node: str = "ProjectId", parent: str = "Par
         F.when(F.col("up").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         F.col("up").isNull().alias("done"),
     )
-    state = _checkpoint(state)
+    state = checkpointed(state)
     finished = [state.where("done")]
     active = state.where(~F.col("done"))
     jumps = [step.where(F.col("up").isNotNull()).select("id", F.col("up").alias("anc"))]
@@ -77,16 +75,16 @@ def walk_hierarchy(nodes: DataFrame, node: str = "ProjectId", parent: str = "Par
         moved = active.join(table, "anc", "inner").select(
             "id", F.col("anc2").alias("anc"), (F.col("dist") + F.col("dist2")).alias("dist"), F.col("done2").alias("done")
         )
-        moved = _checkpoint(moved)
+        moved = checkpointed(moved)
         # The next doubling table: jump 2^k from every node that has one.
         prev = jumps[-1]
         nxt = prev.join(prev.select(F.col("id").alias("anc"), F.col("anc").alias("far")), "anc", "inner").select(
             "id", F.col("far").alias("anc")
         )
-        jumps.append(_checkpoint(nxt))
+        jumps.append(checkpointed(nxt))
         finished.append(moved.where("done"))
         active = moved.where(~F.col("done"))
-        state = _checkpoint(_union(finished).unionByName(active))
+        state = checkpointed(_union(finished).unionByName(active))
         span *= 2
     done = _union(finished)
     looped = active.select("id").withColumn("_loop", F.lit(True))
@@ -116,7 +114,7 @@ def ancestor_pairs(walk: Walk) -> DataFrame:
         moved = movable.join(jump.select(F.col("id").alias("anc"), F.col("anc").alias("_to")), "anc", "inner").select(
             "id", F.col("_to").alias("anc"), (F.col("_left") - size).alias("_left")
         )
-        pairs = _checkpoint(pairs.unionByName(moved))
+        pairs = checkpointed(pairs.unionByName(moved))
     return pairs.select("id", "anc")
 
 

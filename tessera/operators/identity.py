@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import tables
+from tessera.session import checkpointed
 from tessera.sources.catalog import quote
 
 _ROW_BITS = 33
@@ -24,7 +25,7 @@ _ROW_BITS = 33
 def with_identity(df: DataFrame, id_column: str, start_after: int = 0) -> DataFrame:
     """``df`` with ``id_column`` numbering its rows ``start_after + 1`` .. ``start_after + n``."""
     spark = df.sparkSession
-    fixed = df.checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    fixed = checkpointed(df).withColumn("_pid", F.spark_partition_id())
     counts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], start_after
     for row in sorted(counts, key=lambda r: r["_pid"]):

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
+
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 SHINGLE_TOKENS = 3
 # 16 bands of 4 rows: 64 signature columns stay under the whole-stage codegen
@@ -72,8 +74,8 @@ def near_duplicate_pairs(
     spread = df.select(key, text).repartition(parts, key)
     # Materialized once (reliable checkpoint): both sides of the band join and
     # the scoring read the sets, and tokenizing is the costly step.
-    sets = shingle_sets(spread, key, text).checkpoint(eager=True)
-    banded = minhash_bands(sets, bands, rows).checkpoint(eager=True)
+    sets = checkpointed(shingle_sets(spread, key, text))
+    banded = checkpointed(minhash_bands(sets, bands, rows))
     left = banded.select(F.col("_key").alias("a"), "band", "bucket")
     right = banded.select(F.col("_key").alias("b"), "band", "bucket")
     candidates = left.join(right, ["band", "bucket"], "inner").where(F.col("a") < F.col("b")).select("a", "b").distinct()

@@ -3,15 +3,16 @@
 Jobs run with UTC as the session time zone: timestamps are stored in UTC and the
 date and second-truncation rules are defined in UTC.  Scratch data (staged
 upserts, checkpoints that cut long lineages, stream state) lives below the
-shared folder the cluster names in ``spark.checkpoint.dir``; only when a session
-names none is one chosen below the warehouse folder, which is shared as well.
+shared folder the cluster names in ``spark.checkpoint.dir``.  A local session
+that names none gets one below its warehouse folder; on a cluster, where that
+folder may be private to one machine, a missing setting is an error.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -22,18 +23,29 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session without ``spark.checkpoint.dir``."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set below the warehouse if unset."""
+    """The shared checkpoint folder of the session."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        configured = f"{warehouse}/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not current:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise NoSharedFolder("set spark.checkpoint.dir to a folder that every executor can reach")
+            configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(configured)
+        current = sc.getCheckpointDir() or configured
+    return current.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder; its lineage ends there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

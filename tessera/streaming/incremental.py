@@ -97,12 +97,6 @@ def curate_stream(
     )
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait for an ``availableNow`` run to finish; re-raise its failure."""
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("the incremental run did not finish in time")
-    error = query.exception()
-    if error is not None:
-        raise error
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until an ``availableNow`` run has consumed everything; re-raise its failure."""
+    query.awaitTermination()
