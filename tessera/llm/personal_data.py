@@ -25,16 +25,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.matches import let, map_matches
+
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 THRESHOLD = 0.6
 CONTEXT_BONUS = 0.3
 #: Code points on either side of a span that are searched for context words.
 CONTEXT_REACH = 40
-_BLOCK = 256
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` applied to ``value``, which is computed once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def _digits(match: Column) -> Column:
@@ -42,7 +39,7 @@ def _digits(match: Column) -> Column:
 
 
 def _is_card(match: Column) -> Column:
-    return _let(_digits(match), lambda d: F.length(d).between(12, 19) & F.call_function("luhn_check", d))
+    return let(_digits(match), lambda d: F.length(d).between(12, 19) & F.call_function("luhn_check", d))
 
 
 def _has_digits(least: int, most: int) -> Callable[[Column], Column]:
@@ -96,29 +93,6 @@ ADDED_KINDS = (
 )
 
 
-def _starts(gaps: Column, matches: Column) -> Column:
-    """Where each match starts: what lies before it, summed by blocks so that many matches stay cheap."""
-    steps = F.zip_with(matches, F.slice(gaps, F.lit(1), F.size(matches)), lambda m, g: F.length(g) + F.length(m))
-
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0), lambda a, b: a + b)
-
-    def starts(steps: Column) -> Column:
-        blocks = F.transform(
-            F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / _BLOCK).cast("int")),
-            lambda b: total(F.slice(steps, b * _BLOCK + 1, F.lit(_BLOCK))),
-        )
-        return _let(blocks, lambda blocks: F.transform(
-            gaps_before,
-            lambda gap, i: total(F.slice(blocks, F.lit(1), F.floor(i / _BLOCK).cast("int")))
-            + total(F.slice(steps, F.floor(i / _BLOCK).cast("int") * _BLOCK + 1, i % _BLOCK))
-            + F.length(gap),
-        ))
-
-    gaps_before = F.slice(gaps, F.lit(1), F.size(matches))
-    return _let(steps, starts)
-
-
 def find_kind(text: Column, kind: Kind, rank: int) -> Column:
     """Confirmed spans of one kind: array of (start, rank, end, kind, score)."""
     def scored(match: Column, start: Column) -> Column:
@@ -131,18 +105,8 @@ def find_kind(text: Column, kind: Kind, rank: int) -> Column:
             F.when(kind.check(match), F.lit(kind.score) + bonus).otherwise(0.0).alias("score"),
         )
 
-    def located(matches: Column) -> Column:
-        gaps = F.split(text, kind.pattern, -1)
-        return _let(gaps, lambda gaps: F.filter(
-            F.zip_with(matches, _starts(gaps, matches), scored), lambda span: span["score"] >= THRESHOLD
-        ))
-
-    nothing = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
-    found = _let(
-        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
-        lambda matches: F.when(F.size(matches) > 0, located(matches)).otherwise(nothing),
-    )
-    return F.when(text.rlike(kind.hint), found).otherwise(nothing)
+    spans = F.filter(map_matches(text, kind.pattern, scored), lambda span: span["score"] >= THRESHOLD)
+    return F.when(text.rlike(kind.hint), spans).otherwise(F.array().cast(SPANS))
 
 
 def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] = BASE_KINDS + ADDED_KINDS) -> DataFrame:
