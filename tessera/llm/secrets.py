@@ -40,8 +40,10 @@ _NAMES = r"(?:passw(?:or)?d|pwd|secret|token|credential|(?:api|access|private|au
 _ASSIGNED = rf"(?i:{_NAMES}[\"']?\x20?[:=]\x20?[\"']?)"
 CANDIDATE = (
     rf"{_ASSIGNED}[^\s\"']{{8,}}+"
-    r"|(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+    r"|(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{12,}+"
 )
+#: Every candidate holds one of these; most texts are ruled out by this quick search.
+_HINT = "[0-9:=]"
 #: Formats that issuers of keys and tokens publish.
 ISSUED = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[sr]k_live_[A-Za-z0-9]{20,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_.-]+)"
 #: Words that name harmless random values.
@@ -72,15 +74,17 @@ def _value(match: Column) -> Column:
     return F.regexp_replace(match, f"^{_ASSIGNED}", "")
 
 
+def has_candidates(text: Column) -> Column:
+    return F.coalesce(text.rlike(_HINT) & text.rlike(CANDIDATE), F.lit(False))
+
+
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: doc_id, its number in the text, start and end, value, and what stands around it."""
-    text = F.coalesce("text", F.lit(""))
+    text = F.col("text")
     found = map_matches(text, CANDIDATE, lambda match, start: F.struct(match.alias("match"), start.alias("start")))
     key = [c for c in ("file", "row") if c in docs.columns]
-    each = docs.select(
-        "doc_id", *key, F.col(path).cast("string").alias("path"), text.alias("text"),
-        F.posexplode(F.when(text.rlike(CANDIDATE), found)).alias("number", "m"),
-    )
+    named = docs.select("doc_id", *key, F.col(path).cast("string").alias("path"), "text").where(has_candidates(text))
+    each = named.select("doc_id", *key, "path", "text", F.posexplode(found).alias("number", "m"))
     value = _value(F.col("m.match"))
     start = F.col("m.start") + F.length("m.match") - F.length(value)
     return each.select("doc_id", *key, "path", "number", value.alias("value"), start.alias("start"), "text").select(
@@ -160,9 +164,9 @@ def replace_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
 
     A column ``n_chars`` is set to the new length.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.col("text")
     place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
-    suspect = docs.where(text.rlike(CANDIDATE))
+    suspect = docs.where(has_candidates(text))
     secrets = (
         find_secrets(suspect.select("doc_id", "text", path, *place), path).where("is_secret")
         .groupBy("file", "row").agg(F.collect_set("number").alias("numbers"))
@@ -179,4 +183,4 @@ def replace_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
     changed = joined.withColumn("text", F.when(F.col("_numbers").isNotNull(), whole).otherwise(F.col("text"))).drop("_numbers")
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.where(~text.rlike(CANDIDATE)).unionByName(changed)
+    return docs.where(~has_candidates(text)).unionByName(changed)
