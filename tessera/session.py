@@ -11,6 +11,8 @@ folder may be private to one machine, a missing setting is an error.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +55,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tessera-{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path below the shared checkpoint folder, removed with all it holds at the end."""
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def run_token() -> str:
     """A short random token that keeps the names of one run apart from others."""
     return uuid.uuid4().hex[:10]
