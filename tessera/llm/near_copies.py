@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.word_hashes import ngram_sets, node_of
-from tessera.session import checkpointed
+from tessera.session import checkpointed, scratch_folder
 
 #: The table of counts has 2 ** BITS entries, whatever the corpus holds.
 BITS = 21
@@ -95,18 +95,24 @@ def _count(rows: DataFrame, values: Callable[[pa.RecordBatch], Iterable[np.ndarr
     return total.ravel()
 
 
+def _classes(grams: np.ndarray) -> bytes:
+    counts = np.bincount((grams % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _members(docs: DataFrame, join: Join) -> DataFrame:
-    """doc_id, size of the set and node of every document."""
+    """doc_id, size of the set, node and n-grams counted by class of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(ngram_sets(batch["text"], join.words))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "size": pa.array(map(len, sets), pa.int32()),
                 "node": pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
+                "classes": pa.array(map(_classes, sets), pa.binary()),
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, size int, node bigint")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, size int, node bigint, classes binary")
 
 
 def _postings(docs: DataFrame, join: Join, counts: np.ndarray) -> DataFrame:
@@ -152,7 +158,7 @@ def _may_link(a: str, b: str, join: Join) -> Column:
 
 
 def _sets(docs: DataFrame, join: Join, nodes: DataFrame) -> DataFrame:
-    """The set, and its n-grams counted by class, of every node in ``nodes``."""
+    """The set of every node in ``nodes``."""
     wanted = _count(nodes, lambda batch: [batch["node"].to_numpy().view(np.uint64)])
     shared = docs.sparkSession.sparkContext.broadcast(wanted > 0)
 
@@ -164,14 +170,11 @@ def _sets(docs: DataFrame, join: Join, nodes: DataFrame) -> DataFrame:
                 node = node_of(grams)
                 if len(grams) and node not in seen and wanted[_bucket(np.array([node]).view(np.uint64))[0]]:
                     seen.add(node)
-                    classes = np.bincount((grams % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
-                    found.append((node, np.minimum(classes, 255).astype(np.uint8).tobytes(), grams.tobytes()))
-            nodes, classes, sets = zip(*found, strict=True) if found else ((), (), ())
-            yield pa.RecordBatch.from_pydict({
-                "node": pa.array(nodes, pa.int64()), "classes": pa.array(classes, pa.binary()), "grams": pa.array(sets, pa.binary()),
-            })
+                    found.append((node, grams.tobytes()))
+            nodes, sets = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_pydict({"node": pa.array(nodes, pa.int64()), "grams": pa.array(sets, pa.binary())})
 
-    found = docs.select("text").mapInArrow(run, "node bigint, classes binary, grams binary")
+    found = docs.select("text").mapInArrow(run, "node bigint, grams binary")
     return checkpointed(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
@@ -189,8 +192,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, column: str, accept: Callable[[b
     return both.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, join: Join) -> DataFrame:
-    """The pairs that link."""
+def _links(docs: DataFrame, pairs: DataFrame, members: DataFrame, join: Join) -> DataFrame:
+    """The pairs that link.  Full sets are made only for pairs that the class counts leave open."""
     def near(x: bytes, y: bytes) -> bool:
         x, y = np.frombuffer(x, np.uint8).astype(np.int64), np.frombuffer(y, np.uint8).astype(np.int64)
         if max(x.max(), y.max()) == 255:
@@ -202,7 +205,10 @@ def _links(pairs: DataFrame, sets: DataFrame, join: Join) -> DataFrame:
         common = len(np.intersect1d(x, y, assume_unique=True))
         return 100 * common >= join.percent * (len(x) + len(y) - common)
 
-    return checkpointed(_compare(_compare(pairs, sets, "classes", near), sets, "grams", equal))
+    nodes = members.where(F.col("node").isNotNull()).dropDuplicates(["node"])
+    open_ = checkpointed(_compare(pairs, nodes, "classes", near))
+    ends = open_.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return checkpointed(_compare(open_, _sets(docs, join, ends), "grams", equal))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -230,34 +236,49 @@ def components(links: DataFrame) -> DataFrame:
         state = after
 
 
-def find_near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document."""
+def _shared_postings(docs: DataFrame, join: Join) -> DataFrame:
+    """Postings of n-grams with more than one node, each with its n-gram's leader."""
     counts = _count(docs.select("text"), lambda batch: ngram_sets(batch["text"], join.words))
-    members = checkpointed(_members(docs, join))
     group = Window.partitionBy("gram", "split")
     leader = F.min(F.struct(F.xxhash64("node", "gram").alias("order"), "node", "size", "position")).over(group)
-    # An n-gram of one node leads nowhere.  Parts of a split one may hold a single node and stay.
-    postings = checkpointed(
-        _postings(docs, join, counts).withColumn("others", (F.min("node").over(group) != F.max("node").over(group)) | (F.col("split") > 0))
-        .withColumn("leader", leader).where("others").drop("others", "split")
-    )
-    sets = _sets(docs, join, postings.select("node").distinct())
-    led = postings.select(F.struct("node", "size", "position").alias("x"), F.col("leader").alias("y")).where("x.node != y.node")
-    best = (
-        led.where(_may_link("x", "y", join)).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    # Parts of a split n-gram may hold a single node and stay.
+    shared = (F.min("node").over(group) != F.max("node").over(group)) | (F.col("split") > 0)
+    found = _postings(docs, join, counts).withColumns({"shared": shared, "leader": leader}).where("shared")
+    return found.select("gram", "node", "size", "position", F.struct("leader.node", "leader.size", "leader.position").alias("leader"))
+
+
+def _led_pairs(postings: DataFrame, join: Join) -> DataFrame:
+    """For every node, the node that leads most of its n-grams."""
+    pairs = postings.select(F.struct("node", "size", "position").alias("x"), F.col("leader").alias("y"))
+    return (
+        pairs.where("x.node != y.node").where(_may_link("x", "y", join))
+        .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count(F.lit(1)).alias("n"))
         .groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
     )
-    links = _links(best, sets, join)
-    joined = components(links)
+
+
+def _open_pairs(postings: DataFrame, joined: DataFrame, join: Join) -> DataFrame:
+    """All pairs of nodes with a common n-gram that lie in different components."""
     placed = postings.drop("leader").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("gram").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed").select("gram")
-    open_ = checkpointed(placed.join(mixed, "gram"))
+    left = placed.join(mixed, "gram")
     across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
-    pairs = open_.alias("x").join(open_.alias("y"), across & _may_link("x", "y", join)).select(
+    return left.alias("x").join(left.alias("y"), across & _may_link("x", "y", join)).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")
     ).distinct()
-    found = components(links.unionByName(_links(pairs, sets, join)))
-    named = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def find_near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
+    """doc_id, n_shingles and component_id of every document."""
+    spark = docs.sparkSession
+    members = checkpointed(_members(docs, join))
+    with scratch_folder(spark, "postings") as folder:
+        _shared_postings(docs, join).write.parquet(folder)
+        postings = spark.read.parquet(folder)
+        links = _links(docs, _led_pairs(postings, join), members, join)
+        more = _links(docs, _open_pairs(postings, components(links), join), members, join)
+    found = components(links.unionByName(more))
+    named = members.drop("classes").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.where(F.col("node").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "component", "left").select(
         "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
