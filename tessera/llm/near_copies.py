@@ -14,11 +14,10 @@ directly or through others, form a component.
 * Before full sets are fetched, the n-grams counted by class bound how much two
   sets must differ (suffix filter).  What passes is compared exactly, each pair once.
 
-A group of near copies never expands into all of its pairs.  First every node is
-compared with one node that leads many of its n-grams, and the links found are
-closed to components.  Then pairs are formed only between different components,
-which loses no link: a pair inside a component is connected already.  N-grams
-too frequent for one task are split by node, with a leader in each part.
+A group of linked copies never expands into all of its pairs.  In a few turns
+every node is compared with nodes that lead many of its n-grams, and the links
+found are closed to components.  Then pairs are formed only between different
+components, which loses no link: a pair inside a component is connected already.
 
 NULL texts and texts without words have an empty set and link with nothing.
 Rows with a NULL id take part, and a component's name is the smallest id that is
@@ -45,6 +44,9 @@ _PART = 1 << 17
 #: N-grams with at least so many documents are split.
 HOT = 20_000
 CLASSES = 128
+#: Turns in which nodes are compared with leaders, and leaders per node and turn, before the remaining pairs are formed.
+TURNS = 3
+LEADERS = 4
 @dataclass(frozen=True)
 class Join:
     """Words of an n-gram, and the threshold in hundredths."""
@@ -237,33 +239,39 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _shared_postings(docs: DataFrame, join: Join) -> DataFrame:
-    """Postings of n-grams with more than one node, each with its n-gram's leader."""
+    """Postings of n-grams with more than one node."""
     counts = _count(docs.select("text"), lambda batch: ngram_sets(batch["text"], join.words))
     group = Window.partitionBy("gram", "split")
-    leader = F.min(F.struct(F.xxhash64("node", "gram").alias("order"), "node", "size", "position")).over(group)
     # Parts of a split n-gram may hold a single node and stay.
     shared = (F.min("node").over(group) != F.max("node").over(group)) | (F.col("split") > 0)
-    found = _postings(docs, join, counts).withColumns({"shared": shared, "leader": leader}).where("shared")
-    return found.select("gram", "node", "size", "position", F.struct("leader.node", "leader.size", "leader.position").alias("leader"))
+    return _postings(docs, join, counts).withColumn("shared", shared).where("shared").select("gram", "node", "size", "position")
 
 
-def _led_pairs(postings: DataFrame, join: Join) -> DataFrame:
-    """For every node, the node that leads most of its n-grams."""
-    pairs = postings.select(F.struct("node", "size", "position").alias("x"), F.col("leader").alias("y"))
-    return (
-        pairs.where("x.node != y.node").where(_may_link("x", "y", join))
+def _still_open(postings: DataFrame, joined: DataFrame) -> DataFrame:
+    """Postings of n-grams whose nodes lie in different components, with the component."""
+    placed = postings.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("gram").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
+    return placed.join(mixed.select("gram"), "gram")
+
+
+def _led_pairs(postings: DataFrame, join: Join, turn: int) -> DataFrame:
+    """For every node, up to ``LEADERS`` nodes of other components that lead most of its n-grams this turn."""
+    leaders = postings.groupBy("gram").agg(
+        F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "size", "position", "component")).alias("y")
+    )
+    pairs = postings.select("gram", F.struct("node", "size", "position", "component").alias("x")).join(leaders, "gram")
+    often = (
+        pairs.where("x.component != y.component").where(_may_link("x", "y", join))
         .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
     )
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("n"), "b"))
+    return often.withColumn("rank", rank).where(F.col("rank") <= LEADERS).select("a", "b")
 
 
-def _open_pairs(postings: DataFrame, joined: DataFrame, join: Join) -> DataFrame:
+def _open_pairs(postings: DataFrame, join: Join) -> DataFrame:
     """All pairs of nodes with a common n-gram that lie in different components."""
-    placed = postings.drop("leader").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("gram").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed").select("gram")
-    left = placed.join(mixed, "gram")
     across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
-    return left.alias("x").join(left.alias("y"), across & _may_link("x", "y", join)).select(
+    return postings.alias("x").join(postings.alias("y"), across & _may_link("x", "y", join)).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")
     ).distinct()
 
@@ -273,11 +281,16 @@ def find_near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
     spark = docs.sparkSession
     members = checkpointed(_members(docs, join))
     with scratch_folder(spark, "postings") as folder:
-        _shared_postings(docs, join).write.parquet(folder)
-        postings = spark.read.parquet(folder)
-        links = _links(docs, _led_pairs(postings, join), members, join)
-        more = _links(docs, _open_pairs(postings, components(links), join), members, join)
-    found = components(links.unionByName(more))
+        _shared_postings(docs, join).write.parquet(f"{folder}/0")
+        postings = spark.read.parquet(f"{folder}/0").withColumn("component", F.col("node"))
+        links = _links(docs, _led_pairs(postings, join, 0), members, join)
+        for turn in range(1, TURNS + 1):
+            found = components(links)
+            _still_open(postings.drop("component"), found).write.parquet(f"{folder}/{turn}")
+            postings = spark.read.parquet(f"{folder}/{turn}")
+            pairs = _led_pairs(postings, join, turn) if turn < TURNS else _open_pairs(postings, join)
+            links = links.unionByName(_links(docs, pairs, members, join))
+    found = components(links)
     named = members.drop("classes").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.where(F.col("node").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "component", "left").select(
