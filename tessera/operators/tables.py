@@ -3,10 +3,11 @@ growing schema, keyed upsert, conditional update, idempotent insert and
 partitioned append.
 
 Stock Spark cannot overwrite a table while the same job reads it, and Parquet
-tables have no MERGE or UPDATE.  Rewrites therefore go through a staging table:
-the new content is written once to a staging table below the shared checkpoint
-folder, the target is overwritten from it, and the staging table is dropped
-after success.  A rewrite is not atomic and assumes a single writer per table.
+tables have no MERGE or UPDATE.  A rewrite therefore writes the new content once,
+to a new folder beside the old one, and then points the table at it.  A load
+that fails midway leaves the table as it was, and can simply be repeated.  The
+old folder is removed if this process made it; otherwise it stays for whoever
+cleans the warehouse.  There must be a single writer per table.
 """
 
 from __future__ import annotations
@@ -31,6 +32,39 @@ class DuplicateKeys(ValueError):
     """An upsert batch holds a key more than once."""
 
 
+#: Folders of table content that this process wrote.
+_made: set[str] = set()
+
+
+def location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the table's files."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[-1]["data_type"].rstrip("/")
+
+
+def replace_content(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Make ``df`` the whole content of table ``name``; ``df`` may be computed from the table.
+
+    ``df`` starts with the table's columns; further ones are added to the table.
+    """
+    spark = df.sparkSession
+    old = location(spark, name)
+    fresh = f"{old.rsplit('/', 1)[0]}/{name.rsplit('.', 1)[-1].strip('`')}-{run_token()}"
+    df.write.format(fmt).save(fresh)
+    _made.add(fresh)
+    added = df.schema.fields[len(spark.table(name).columns):]
+    if added:
+        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
+    place = fresh.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+    spark.catalog.refreshTable(name)
+    if old in _made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(old)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _made.discard(old)
+
+
 def exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -49,6 +83,7 @@ def create_typed_table(
     columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     partitioned = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {fmt}{partitioned}")
+    _made.add(location(spark, name))
     return True
 
 
@@ -62,7 +97,7 @@ def _staging_name(spark: SparkSession, label: str) -> str:
 
 
 def stage(df: DataFrame, label: str, fmt: str = "parquet") -> str:
-    """Write ``df`` once to a new staging table (in the shared checkpoint folder)."""
+    """Write ``df`` once to a new staging table."""
     name = _staging_name(df.sparkSession, label)
     df.write.format(fmt).saveAsTable(name)
     return name
@@ -75,6 +110,7 @@ def drop(spark: SparkSession, name: str) -> None:
 def write_new(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Create ``name`` from ``df`` (the table must not exist)."""
     df.write.format(fmt).mode("errorifexists").saveAsTable(name)
+    _made.add(location(df.sparkSession, name))
 
 
 def widen_to_table(table_schema: T.StructType, df: DataFrame) -> DataFrame:
@@ -103,29 +139,13 @@ def widen_to_table(table_schema: T.StructType, df: DataFrame) -> DataFrame:
 def overwrite_merge_schema(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Replace all rows of ``name``; its schema becomes the union of old and new columns.
 
-    Creates the table when absent.  On a type conflict nothing is written.  The
-    new rows are staged first only when they are computed from the table itself.
+    Creates the table when absent.  On a type conflict nothing is written.
     """
     spark = df.sparkSession
-    if not exists(spark, name):
-        df.write.format(fmt).saveAsTable(name)
-        return
-    table = spark.table(name)
-    widened = widen_to_table(table.schema, df)
-    same_schema = widened.columns == table.columns
-    source = widened
-    staged = None
-    if set(widened.inputFiles()) & set(table.inputFiles()):
-        staged = stage(widened, "overwrite", fmt)
-        source = spark.table(staged)
-    try:
-        if same_schema:
-            source.write.insertInto(name, overwrite=True)
-        else:
-            source.write.format(fmt).mode("overwrite").saveAsTable(name)
-    finally:
-        if staged:
-            drop(spark, staged)
+    if exists(spark, name):
+        replace_content(widen_to_table(spark.table(name).schema, df), name, fmt)
+    else:
+        write_new(df, name, fmt)
 
 
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
@@ -167,19 +187,15 @@ def upsert(
     for obs, metric in observe:
         projected = projected.observe(obs, metric)
     staged_batch = stage(projected, "batch")
-    staged_merge = None
     try:
         source = spark.table(staged_batch)
         assert_unique_keys(source, keys)
         target = spark.table(name)
         kept = target.join(source.select(*[quote(k) for k in keys]), list(keys), "left_anti")
         merged = kept.unionByName(source).select(*[quote(f.name) for f in target_schema.fields])
-        staged_merge = stage(merged, "merge")
-        spark.table(staged_merge).write.insertInto(name, overwrite=True)
+        replace_content(merged, name)
     finally:
         drop(spark, staged_batch)
-        if staged_merge:
-            drop(spark, staged_merge)
     return int(counter.get["rows"])
 
 
@@ -193,20 +209,16 @@ def merge_greatest(batch: DataFrame, name: str, keys: Sequence[str]) -> None:
 
     spark = batch.sparkSession
     if not exists(spark, name):
-        keep_greatest_version(batch, keys).write.format("parquet").saveAsTable(name)
+        write_new(keep_greatest_version(batch, keys), name)
         return
     target = spark.table(name)
     columns = target.columns
     combined = target.unionByName(batch.select(*[quote(c) for c in columns]))
-    staged = stage(keep_greatest_version(combined, keys).select(*[quote(c) for c in columns]), "merge")
-    try:
-        spark.table(staged).write.insertInto(name, overwrite=True)
-    finally:
-        drop(spark, staged)
+    replace_content(keep_greatest_version(combined, keys).select(*[quote(c) for c in columns]), name)
 
 
 def update_where(spark: SparkSession, name: str, condition: Column, assignments: dict[str, Column]) -> None:
-    """``UPDATE name SET col = value WHERE condition`` as a staged conditional projection."""
+    """``UPDATE name SET col = value WHERE condition`` as a conditional projection."""
     table = spark.table(name)
     cols = []
     for f in table.schema.fields:
@@ -215,11 +227,7 @@ def update_where(spark: SparkSession, name: str, condition: Column, assignments:
             cols.append(F.when(condition, new).otherwise(F.col(quote(f.name))).alias(f.name))
         else:
             cols.append(F.col(quote(f.name)))
-    staged = stage(table.select(*cols), "update")
-    try:
-        spark.table(staged).write.insertInto(name, overwrite=True)
-    finally:
-        drop(spark, staged)
+    replace_content(table.select(*cols), name)
 
 
 def insert_columns(df: DataFrame, name: str) -> None:

@@ -102,3 +102,40 @@ def test_recursive_scan_ignores_folder_names(spark, tmp_path):
     df = scan_recursive(spark, root)
     assert df.columns == ["k"]
     assert sorted(r.k for r in df.collect()) == [1, 2, 3, 4, 5]
+
+
+def _stored(spark, rows, name):
+    spark.sql("CREATE DATABASE IF NOT EXISTS safe")
+    tables.write_new(spark.createDataFrame(rows, "k int, v string"), name)
+
+
+def _failing(spark):
+    """New rows of which one cannot be cast."""
+    return spark.createDataFrame([(1, "7"), (9, "x")], "k int, v string").selectExpr(
+        "k", "cast(if(v = 'x', raise_error('bad value'), v) as string) AS v"
+    )
+
+
+@pytest.mark.parametrize("load", ["overwrite", "upsert", "merge"])
+def test_failed_load_leaves_the_table_as_it_was(spark, load):
+    name = f"safe.failed_{load}"
+    _stored(spark, [(1, "a"), (2, "b")], name)
+    loads = {
+        "overwrite": lambda rows: tables.overwrite_merge_schema(rows, name),
+        "upsert": lambda rows: tables.upsert(rows, name, ["k"]),
+        "merge": lambda rows: tables.merge_greatest(rows, name, ["k"]),
+    }
+    with pytest.raises(Exception, match="bad value"):
+        loads[load](_failing(spark))
+    assert sorted(map(tuple, spark.table(name).collect())) == [(1, "a"), (2, "b")]
+    loads[load](spark.createDataFrame([(1, "z")], "k int, v string"))
+    assert (1, "z") in set(map(tuple, spark.table(name).collect()))
+
+
+def test_failed_overwrite_with_a_new_column_keeps_the_table(spark):
+    name = "safe.failed_growth"
+    _stored(spark, [(1, "a")], name)
+    with pytest.raises(Exception, match="bad value"):
+        tables.overwrite_merge_schema(_failing(spark).selectExpr("*", "1 AS more"), name)
+    assert spark.table(name).columns == ["k", "v"]
+    assert spark.table(name).count() == 1
