@@ -1,24 +1 @@
 """Column expressions: cleansing rules, surrogate keys and gold labels."""
-
-from tessera.functions.keys import (
-    budget_allocation,
-    key_text,
-    pillar_label,
-    surrogate_key,
-    text_after_first_space,
-    text_before_first_space,
-)
-from tessera.functions.rules import RULES, apply_rules, resolve_rules, resolve_rules_column
-
-__all__ = [
-    "RULES",
-    "apply_rules",
-    "budget_allocation",
-    "key_text",
-    "pillar_label",
-    "resolve_rules",
-    "resolve_rules_column",
-    "surrogate_key",
-    "text_after_first_space",
-    "text_before_first_space",
-]
