@@ -89,7 +89,7 @@ def test_greatest_version_null_lowest_false_before_true(spark):
 
 
 def test_no_key_keeps_exact_repeats(spark):
-    # The two rows two rows with known keys cleanses, padded on purpose.
+    # Two rows with known keys, padded on purpose.
     df = spark.createDataFrame([("  Test1  ", 100), ("  Test1  ", 100)], "name string, value bigint")
     out = cleanse(df, [mapping("name", "name_clean", "string", "trim,lowercase"), mapping("value", "amount", "int", "")])
     assert out.keys == ()
