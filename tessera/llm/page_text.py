@@ -156,21 +156,23 @@ def parse(source: str) -> Page:
 
 
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.struct([("text", pa.string()), ("containers", pa.list_(pa.int64())), ("frame", pa.bool_()), ("main", pa.bool_())])
+    block = pa.struct([("text", pa.string()), ("containers", pa.list_(pa.int64())), ("main", pa.bool_())])
     for batch in batches:
-        hosts, articles, blocks = [], [], []
+        hosts, articles, containers, blocks = [], [], [], []
         for url, source in zip(batch["url"], batch["html"], strict=True):
             page = parse(source.as_py() or "")
             host = _HOST.match(url.as_py() or "")
             hosts.append(host[1].lower() if host else "")
             articles.append(_hash(" ".join(t for t, main in zip(page.texts, page.main, strict=True) if main) or source.as_py() or ""))
             blocks.append([
-                {"text": t, "containers": [page.hashes[c] for c in cs], "frame": f, "main": m}
-                for t, cs, f, m in zip(page.texts, page.containers, page.frame, page.main, strict=True)
+                {"text": t, "containers": [page.hashes[c] for c in cs], "main": m}
+                for t, cs, f, m in zip(page.texts, page.containers, page.frame, page.main, strict=True) if not f
             ])
+            containers.append(list(dict.fromkeys(page.hashes)))
         yield pa.RecordBatch.from_pydict({
             "page_id": batch["page_id"], "url": batch["url"], "host": pa.array(hosts, pa.string()),
-            "article": pa.array(articles, pa.int64()), "blocks": pa.array(blocks, pa.list_(block)),
+            "article": pa.array(articles, pa.int64()), "containers": pa.array(containers, pa.list_(pa.int64())),
+            "blocks": pa.array(blocks, pa.list_(block)),
         })
 
 
@@ -179,13 +181,13 @@ def extract_text(pages: DataFrame, *, min_pages: int = 5, min_share: float = 0.0
     kind = {name: pages.schema[name].dataType.simpleString() for name in ("page_id", "url")}
     schema = (
         f"page_id {kind['page_id']}, url {kind['url']}, host string, article bigint, "
-        "blocks array<struct<text:string,containers:array<bigint>,frame:boolean,main:boolean>>"
+        "containers array<bigint>, blocks array<struct<text:string,containers:array<bigint>,main:boolean>>"
     )
     parsed = checkpointed(
         pages.select("page_id", "url", "html").mapInArrow(_parse_pages, schema).withColumn("row", F.monotonically_increasing_id())
     )
     containers = parsed.select(
-        "row", "host", "article", F.explode(F.array_distinct(F.flatten("blocks.containers"))).alias("container")
+        "row", "host", "article", F.explode("containers").alias("container")
     )
     sizes = parsed.select("host", "article").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
     template = (
@@ -198,9 +200,13 @@ def extract_text(pages: DataFrame, *, min_pages: int = 5, min_share: float = 0.0
     removed = containers.join(template, ["host", "container"]).groupBy("row").agg(F.collect_list("container").alias("removed"))
     own = F.filter(
         "blocks",
-        lambda b: ~b["frame"] & ~F.coalesce(F.arrays_overlap(b["containers"], F.col("removed")), F.lit(False)),
+        lambda b: ~F.coalesce(F.arrays_overlap(b["containers"], F.col("removed")), F.lit(False)),
+    )
+    # Only pages whose text stands in some container are joined, so other texts are not shuffled.
+    held = F.exists("blocks", lambda b: F.size(b["containers"]) > 0)
+    rest = parsed.where(~held).select("page_id", "url", F.col("blocks").alias("own")).unionByName(
+        parsed.where(held).join(removed, "row", "left").select("page_id", "url", own.alias("own"))
     )
-    rest = parsed.join(removed, "row", "left").select("page_id", "url", own.alias("own"))
     main = F.when(F.exists("own", lambda b: b["main"]), F.filter("own", lambda b: b["main"])).otherwise(F.col("own"))
     text = F.array_join(F.transform(main, lambda b: b["text"]), " ")
     return rest.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
