@@ -4,16 +4,14 @@ The walk from a node follows its parent while the parent exists.  Instead of one
 join per level (as many rounds as the deepest chain), pointers are doubled: in
 round k every unfinished node jumps to the ancestor 2^k steps up by one join
 with the jump table of the previous round, so chains of any length resolve in
-about log2(depth) rounds.  A node whose walk never reaches a root within as many
-steps as there are nodes is on, or leads into, a loop.  Finished nodes leave the
-working set, and each round's table is checkpointed to the shared checkpoint
-folder so lineage stays short and a lost executor does not replay earlier
-rounds.
-
-Subtree totals use the same jump tables: each node is paired with all of its
-ancestors by binary expansion of its depth (log2(depth) rounds), and the values
-are summed per ancestor with partial aggregation, so a root with a huge subtree
-is reduced map-side.
+about log2(depth) rounds.  Round k finishes the nodes at depths from 2^(k-1) to
+2^k - 1, so a round that finishes none leaves only nodes on, or behind, a loop,
+and the walk ends.  Each round's table is checkpointed to the shared checkpoint
+folder, so lineage stays short and a lost executor does not replay earlier rounds.
+
+Subtree totals double sums in the same way: in round k every node adds its sum so
+far to its ancestor 2^k steps up.  There is one row per node, however deep the
+chains are.
 """
 
 from __future__ import annotations
@@ -31,12 +29,11 @@ class Walk:
     """Result of a hierarchy walk.
 
     ``resolved``: node, root, depth, in_cycle (one row per node).
-    ``jumps``: per round k, (node, ancestor 2^k steps up) for nodes whose walk
-    reaches at least that far without a loop.
+    ``parents``: (id, anc), every node with a known parent and that parent.
     """
 
     resolved: DataFrame
-    jumps: list[DataFrame]
+    parents: DataFrame
 
 
 def walk_hierarchy(nodes: DataFrame, node: str = "ProjectId", parent: str = "ParentProjectId") -> Walk:
@@ -55,7 +52,6 @@ def walk_hierarchy(nodes: DataFrame, node: str = "ProjectId", parent: str = "Par
             F.when(F.col("_ok"), F.col("p")).alias("up"),
         )
     )
-    total = ids.count()
     # state: id, anc (current ancestor), dist (steps to it), done (anc is a root)
     state = step.select(
         "id",
@@ -66,9 +62,7 @@ def walk_hierarchy(nodes: DataFrame, node: str = "ProjectId", parent: str = "Par
     state = checkpointed(state)
     finished = [state.where("done")]
     active = state.where(~F.col("done"))
-    jumps = [step.where(F.col("up").isNotNull()).select("id", F.col("up").alias("anc"))]
-    span = 1
-    while span < total and not active.isEmpty():
+    while not active.isEmpty():
         # Ancestor pointers of every node (finished ones point at their root).
         table = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"),
                              F.col("dist").alias("dist2"), F.col("done").alias("done2"))
@@ -76,16 +70,11 @@ def walk_hierarchy(nodes: DataFrame, node: str = "ProjectId", parent: str = "Par
             "id", F.col("anc2").alias("anc"), (F.col("dist") + F.col("dist2")).alias("dist"), F.col("done2").alias("done")
         )
         moved = checkpointed(moved)
-        # The next doubling table: jump 2^k from every node that has one.
-        prev = jumps[-1]
-        nxt = prev.join(prev.select(F.col("id").alias("anc"), F.col("anc").alias("far")), "anc", "inner").select(
-            "id", F.col("far").alias("anc")
-        )
-        jumps.append(checkpointed(nxt))
+        if moved.where("done").isEmpty():
+            break
         finished.append(moved.where("done"))
         active = moved.where(~F.col("done"))
-        state = checkpointed(_union(finished).unionByName(active))
-        span *= 2
+        state = _union(finished).unionByName(active)
     done = _union(finished)
     looped = active.select("id").withColumn("_loop", F.lit(True))
     resolved = ids.join(done, "id", "left").join(looped, "id", "left").select(
@@ -94,7 +83,7 @@ def walk_hierarchy(nodes: DataFrame, node: str = "ProjectId", parent: str = "Par
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
         F.coalesce(F.col("_loop"), F.lit(False)) | F.col("done").isNull(),
     ).toDF("id", "root_id", "depth", "in_cycle")
-    return Walk(resolved, jumps)
+    return Walk(resolved, step.where(F.col("up").isNotNull()).select("id", F.col("up").alias("anc")))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -104,32 +93,22 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def ancestor_pairs(walk: Walk) -> DataFrame:
-    """(id, anc) for every loop-free node and each ancestor on its walk, itself included."""
-    base = walk.resolved.where(~F.col("in_cycle")).select("id", F.col("id").alias("anc"), F.col("depth").alias("_left"))
-    pairs = base
-    for k, jump in enumerate(walk.jumps):
-        size = 1 << k
-        movable = pairs.where(F.col("_left") >= size)
-        moved = movable.join(jump.select(F.col("id").alias("anc"), F.col("anc").alias("_to")), "anc", "inner").select(
-            "id", F.col("_to").alias("anc"), (F.col("_left") - size).alias("_left")
-        )
-        pairs = checkpointed(pairs.unionByName(moved))
-    return pairs.select("id", "anc")
-
-
 def subtree_totals(walk: Walk, values: DataFrame, node: str, value: str) -> DataFrame:
     """Per loop-free node: descendants at any depth and the sum of ``value`` over it and them.
 
-    A node's descendants are the loop-free nodes whose walk visits it.
+    A node's descendants are the loop-free nodes whose walk visits it.  NULL
+    values are left out of a sum; a sum of nothing else is NULL.
     """
-    pairs = ancestor_pairs(walk)
-    v = values.select(F.col(node).alias("id"), F.col(value).alias("_v"))
-    return (
-        pairs.join(v, "id", "left")
-        .groupBy(F.col("anc").alias(node))
-        .agg(
-            (F.count(F.lit(1)) - 1).alias("descendant_count"),
-            F.sum("_v").alias("subtree_total"),
+    total = values.agg(F.sum(value)).schema[0].dataType
+    free = walk.resolved.where(~F.col("in_cycle")).select("id")
+    sums = checkpointed(free.join(values.select(F.col(node).alias("id"), F.col(value).cast(total).alias("total")), "id", "left")
+                        .withColumn("nodes", F.lit(1).cast("long")))
+    jumps = checkpointed(walk.parents.join(free, "id"))
+    while not jumps.isEmpty():
+        lifted = jumps.join(sums, "id").select(F.col("anc").alias("id"), "total", "nodes")
+        sums = checkpointed(
+            sums.unionByName(lifted).groupBy("id").agg(F.sum("total").cast(total).alias("total"), F.sum("nodes").alias("nodes"))
         )
-    )
+        further = jumps.select(F.col("id").alias("anc"), F.col("anc").alias("far"))
+        jumps = checkpointed(jumps.join(further, "anc").select("id", F.col("far").alias("anc")))
+    return sums.select(F.col("id").alias(node), (F.col("nodes") - 1).alias("descendant_count"), F.col("total").alias("subtree_total"))
