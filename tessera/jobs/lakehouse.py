@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators import tables
 from tessera.plans.silver import BronzeLocator, locate_by_file_name
@@ -96,11 +97,11 @@ class Lakehouse:
         return self.spark.table(self.gold_table(name))
 
     # ----------------------------------------------------------- control set-up
-    def create_control_tables(self) -> None:
+    def create_control_tables(self, entity: T.StructType = ENTITY_SCHEMA, mapping: T.StructType = MAPPING_SCHEMA) -> None:
         """Create entity, entity_schema and the day-partitioned entity_log if absent."""
         self.namespace.ensure_database(*self.control)
-        tables.create_typed_table(self.spark, self.entity_table, ENTITY_SCHEMA)
-        tables.create_typed_table(self.spark, self.mapping_table, MAPPING_SCHEMA)
+        tables.create_typed_table(self.spark, self.entity_table, entity)
+        tables.create_typed_table(self.spark, self.mapping_table, mapping)
         tables.create_typed_table(self.spark, self.log_table, LOG_SCHEMA, partition_by=["LogDate"])
 
     def seed_control_tables(self, entities: DataFrame, mappings: DataFrame) -> None:

@@ -1,66 +1,53 @@
 """Reporting views: business names over gold and silver tables.
 
-Each view is defined once as a DataFrame function (for composition) and once as
-SQL text over catalog tables (for publishing).  Published views are inlined by
-the analyzer when read, so filters and pruning still reach the table scans.
+Published views are inlined by the analyzer when read, so filters and pruning
+still reach the table scans.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.sources.catalog import quote
 from tessera.plans.silver import with_silver
 
-VIEW_NAMES = (
-    "vw_pillar_categories",
-    "vw_budget_spending_by_program",
-    "vw_district_census_tract",
-    "vw_budget_spending_by_geography",
-    "vw_programs",
-)
-
-
-def vw_pillar_categories(pillar_categories: DataFrame) -> DataFrame:
-    return pillar_categories.select(
-        F.col("SpendingGroupCategoryId").alias("PillarCategoryId"),
-        F.col("SpendingGroupOrder").alias("PillarOrder"),
-        F.col("SpendingGroup").alias("Pillar"),
-        "CategoryOrder",
-        "Category",
-    )
+#: Views that only rename: the gold table read, and its columns (None: same name) by business name.
+RENAMED: dict[str, tuple[str, dict[str, str | None]]] = {
+    "vw_pillar_categories": ("dim_pillar_categories", {
+        "PillarCategoryId": "SpendingGroupCategoryId", "PillarOrder": "SpendingGroupOrder", "Pillar": "SpendingGroup",
+        "CategoryOrder": None, "Category": None,
+    }),
+    "vw_budget_spending_by_program": ("fact_budget_spending_by_program", {
+        "ProgramId": "ProjectId", "PillarCategoryId": "SpendingGroupCategoryId", "BudgetAllocation": None,
+    }),
+    "vw_district_census_tract": ("dim_district_census_tract", {
+        "DistrictCensusTractId": None, "GeoId": None, "District": None, "CensusTract": None,
+    }),
+    "vw_budget_spending_by_geography": ("fact_budget_spending_by_geography", {
+        "DistrictCensusTractId": None, "BudgetAllocation": "Allocation", "BudgetExpenditure": "Expenditure", "Variance": None,
+    }),
+}
 
 
-def vw_budget_spending_by_program(budget_by_program: DataFrame) -> DataFrame:
-    return budget_by_program.select(
-        F.col("ProjectId").alias("ProgramId"),
-        F.col("SpendingGroupCategoryId").alias("PillarCategoryId"),
-        "BudgetAllocation",
-    )
+def _renamings(view: str) -> list[str]:
+    return [f"{quote(source or name)} AS {quote(name)}" for name, source in RENAMED[view][1].items()]
 
 
-def vw_district_census_tract(district_tracts: DataFrame) -> DataFrame:
-    return district_tracts.select("DistrictCensusTractId", "GeoId", "District", "CensusTract")
+def renamed(view: str, rows: DataFrame) -> DataFrame:
+    """What ``view`` shows of the rows of its gold table."""
+    return rows.selectExpr(*_renamings(view))
 
 
-def vw_budget_spending_by_geography(budget_by_geography: DataFrame) -> DataFrame:
-    return budget_by_geography.select(
-        "DistrictCensusTractId",
-        F.col("Allocation").alias("BudgetAllocation"),
-        F.col("Expenditure").alias("BudgetExpenditure"),
-        "Variance",
-    )
+def renaming_sql(view: str, table: str) -> str:
+    """The body of ``view`` over its gold table."""
+    return f"SELECT {', '.join(_renamings(view))} FROM {table}"
 
 
-def vw_programs(projects: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Every program with its name and full description (NULL when there is none)."""
-    p = projects.select("ProjectId", "ProjectName")
-    s = summaries.select("ProjectId", "FullSummary")
-    return p.join(s, "ProjectId", "left").select(
-        F.col("ProjectId").alias("ProgramId"),
-        F.col("ProjectName").alias("Program"),
-        F.col("FullSummary").alias("ProgramDescription"),
+def programs_sql(projects: str, summaries: str) -> str:
+    """The body of vw_programs: every program with its name and full description (NULL when there is none)."""
+    return (
+        "SELECT ProjectId AS ProgramId, ProjectName AS Program, FullSummary AS ProgramDescription "
+        f"FROM {projects} LEFT JOIN (SELECT ProjectId, FullSummary FROM {summaries}) USING (ProjectId)"
     )
 
 
@@ -75,41 +62,9 @@ def program_budget_by_pillar(
     )
 
 
-def view_sql(gold_db: str, silver_tables: dict[str, str]) -> dict[str, str]:
-    """SQL bodies of the five views over gold tables in ``gold_db`` and named silver tables.
-
-    ``silver_tables`` maps ``project`` and ``project_summary`` to qualified names.
-    """
-    g = quote(gold_db)
-    return {
-        "vw_pillar_categories": f"""
-            SELECT SpendingGroupCategoryId AS PillarCategoryId,
-                   SpendingGroupOrder      AS PillarOrder,
-                   SpendingGroup           AS Pillar,
-                   CategoryOrder,
-                   Category
-            FROM {g}.dim_pillar_categories""",
-        "vw_budget_spending_by_program": f"""
-            SELECT ProjectId               AS ProgramId,
-                   SpendingGroupCategoryId AS PillarCategoryId,
-                   BudgetAllocation
-            FROM {g}.fact_budget_spending_by_program""",
-        "vw_district_census_tract": f"""
-            SELECT DistrictCensusTractId, GeoId, District, CensusTract
-            FROM {g}.dim_district_census_tract""",
-        "vw_budget_spending_by_geography": f"""
-            SELECT DistrictCensusTractId,
-                   Allocation  AS BudgetAllocation,
-                   Expenditure AS BudgetExpenditure,
-                   Variance
-            FROM {g}.fact_budget_spending_by_geography""",
-        "vw_programs": f"""
-            SELECT p.ProjectId    AS ProgramId,
-                   p.ProjectName  AS Program,
-                   ps.FullSummary AS ProgramDescription
-            FROM {silver_tables['project']} p
-            LEFT JOIN {silver_tables['project_summary']} ps ON ps.ProjectId = p.ProjectId""",
-    }
+def publish_view(spark: SparkSession, view_db: str, name: str, body: str) -> str:
+    """Create or replace one view; its qualified name."""
+    return publish_views(spark, view_db, {name: body})[0]
 
 
 def publish_views(spark: SparkSession, view_db: str, bodies: dict[str, str]) -> list[str]:

@@ -2,13 +2,15 @@
 
 Each function takes a session and the folder that holds the raw tables and the
 two control tables (``entity``, ``entity_schema``), and returns a DataFrame.
-Read-only runs build silver batches lazily (nothing is written); runs that load
-tables write into a fresh, isolated set of databases so they never touch other
+Reports build silver batches lazily (nothing is written); runs that load silver
+or gold tables or publish views write into a fresh, isolated set of databases so they never touch other
 data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from tessera.functions.keys import budget_allocation
 from tessera.functions.rules import resolve_rules_column
 
-from tessera.jobs.curation import MissingParameter, bronze_to_silver, mark_loaded, register_bronze, run_log
+from tessera.jobs.curation import MissingParameter, bronze_to_silver, curate_entity, mark_loaded, register_bronze, run_log
 from tessera.jobs.lakehouse import Lakehouse, utc_now
 from tessera.jobs.refresh import silver_to_gold
 from tessera.jobs import quarantine
@@ -25,7 +27,7 @@ from tessera.plans import estimates, gold, quality, reports, views
 from tessera.plans.silver import RawLayer
 from tessera.session import use_utc
 from tessera.sources import control
-from tessera.sources.control import ENTITY_SCHEMA, LOG_SCHEMA, MAPPING_SCHEMA, Entity
+from tessera.sources.control import LOG_SCHEMA, Entity, collect_mappings
 from tessera.sources.raw import RawFolder
 
 
@@ -40,17 +42,24 @@ def layer(spark: SparkSession, raw_dir: str) -> RawLayer:
     return RawLayer(spark, raw_dir)
 
 
-# ---------------------------------------------------------------- silver batches
+# ----------------------------------------------------------------- silver tables
 
 def _silver(entity: str):
     def run(spark: SparkSession, raw_dir: str) -> DataFrame:
-        return layer(spark, raw_dir).silver(entity)
+        return written_silver(layer(spark, raw_dir), Lakehouse.isolated(spark, raw_dir), entity)
 
     run.__name__ = f"silver_{entity}"
-    run.__doc__ = f"Curated (silver) rows of entity {entity}: typed, cleansed, one row per key."
+    run.__doc__ = f"Write the silver table of entity {entity} (typed, cleansed, one row per key) and read it."
     return run
 
 
+def written_silver(lay: RawLayer, lake: Lakehouse, name: str) -> DataFrame:
+    """Load one entity into its silver table; the table."""
+    entity = lay.entity(name)
+    curate_entity(lake, entity, collect_mappings(control.mappings_of(lay.entities, lay.mappings, name)))
+    return lay.spark.table(lake.silver_table(entity))
+
+
 silver_project = _silver("Project")
 silver_project_summary = _silver("ProjectSummary")
 silver_spending_group = _silver("SpendingGroup")
@@ -79,71 +88,80 @@ def _treasury(lay: RawLayer) -> DataFrame:
     )
 
 
-def dim_pillar_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _pillars(layer(spark, raw_dir))
-
-
-def fact_budget_spending_by_program(spark: SparkSession, raw_dir: str) -> DataFrame:
-    lay = layer(spark, raw_dir)
+def _program_budgets(lay: RawLayer) -> DataFrame:
     return gold.fact_budget_spending_by_program(lay.silver("Project"), _pillars(lay))
 
 
-def dim_district_census_tract(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _district_tracts(layer(spark, raw_dir))
-
-
-def fact_budget_spending_by_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
-    lay = layer(spark, raw_dir)
+def _geography_budgets(lay: RawLayer) -> DataFrame:
     return gold.fact_budget_spending_by_geography(
         lay.silver("QuarterlyCensusAmount"), lay.silver("CensusTract"), _district_tracts(lay)
     )
 
 
-def dim_treasury_expenditure(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _treasury(layer(spark, raw_dir))
+def _allocations(lay: RawLayer) -> DataFrame:
+    return gold.fact_project_allocation(lay.silver("Project"), lay.silver("Department"), _pillars(lay), _treasury(lay))
 
 
-def fact_project_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    lay = layer(spark, raw_dir)
-    return gold.fact_project_allocation(
-        lay.silver("Project"), lay.silver("Department"), _pillars(lay), _treasury(lay)
-    )
+def written_gold(lake: Lakehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Replace gold table ``name`` by ``rows``; the table."""
+    lake.namespace.ensure_database(*lake.gold_schema)
+    tables.overwrite_merge_schema(rows, lake.gold_table(name))
+    return lake.gold(name)
 
 
-# ------------------------------------------------------------------------ views
+def _gold(name: str, build: Callable[[RawLayer], DataFrame]):
+    def run(spark: SparkSession, raw_dir: str) -> DataFrame:
+        return written_gold(Lakehouse.isolated(spark, raw_dir), name, build(layer(spark, raw_dir)))
+
+    run.__name__ = name
+    run.__doc__ = f"Write gold table {name} and read it."
+    return run
 
-def vw_pillar_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return views.vw_pillar_categories(dim_pillar_categories(spark, raw_dir))
 
+dim_pillar_categories = _gold("dim_pillar_categories", _pillars)
+fact_budget_spending_by_program = _gold("fact_budget_spending_by_program", _program_budgets)
+dim_district_census_tract = _gold("dim_district_census_tract", _district_tracts)
+fact_budget_spending_by_geography = _gold("fact_budget_spending_by_geography", _geography_budgets)
+dim_treasury_expenditure = _gold("dim_treasury_expenditure", _treasury)
+fact_project_allocation = _gold("fact_project_allocation", _allocations)
 
-def vw_budget_spending_by_program(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return views.vw_budget_spending_by_program(fact_budget_spending_by_program(spark, raw_dir))
 
+# ------------------------------------------------------------------------ views
 
-def vw_district_census_tract(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return views.vw_district_census_tract(dim_district_census_tract(spark, raw_dir))
+def _gold_view(name: str, build: Callable[[RawLayer], DataFrame]):
+    def run(spark: SparkSession, raw_dir: str) -> DataFrame:
+        lake, table = Lakehouse.isolated(spark, raw_dir), views.RENAMED[name][0]
+        written_gold(lake, table, build(layer(spark, raw_dir)))
+        return spark.table(views.publish_view(spark, lake.reporting_database, name, views.renaming_sql(name, lake.gold_table(table))))
+
+    run.__name__ = name
+    run.__doc__ = f"Publish reporting view {name} over its gold table and read it."
+    return run
 
 
-def vw_budget_spending_by_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return views.vw_budget_spending_by_geography(fact_budget_spending_by_geography(spark, raw_dir))
+vw_pillar_categories = _gold_view("vw_pillar_categories", _pillars)
+vw_budget_spending_by_program = _gold_view("vw_budget_spending_by_program", _program_budgets)
+vw_district_census_tract = _gold_view("vw_district_census_tract", _district_tracts)
+vw_budget_spending_by_geography = _gold_view("vw_budget_spending_by_geography", _geography_budgets)
 
 
 def vw_programs(spark: SparkSession, raw_dir: str) -> DataFrame:
-    lay = layer(spark, raw_dir)
-    return views.vw_programs(lay.silver("Project"), lay.silver("ProjectSummary"))
+    """Publish reporting view vw_programs over its silver tables and read it."""
+    lay, lake = layer(spark, raw_dir), Lakehouse.isolated(spark, raw_dir)
+    for name in ("Project", "ProjectSummary"):
+        written_silver(lay, lake, name)
+    body = views.programs_sql(*[lake.silver_table(lay.entity(name)) for name in ("Project", "ProjectSummary")])
+    return spark.table(views.publish_view(spark, lake.reporting_database, "vw_programs", body))
 
 
 def program_budget_by_pillar(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Budget of each program under its pillar and category (joins three views)."""
+    """Budget of each program under its pillar and category."""
     lay = layer(spark, raw_dir)
     pillars = _pillars(lay)
-    budget = views.vw_budget_spending_by_program(
-        gold.fact_budget_spending_by_program(lay.silver("Project"), pillars)
-    )
     return views.program_budget_by_pillar(
-        budget,
-        views.vw_pillar_categories(pillars),
-        views.vw_programs(lay.silver("Project"), lay.silver("ProjectSummary")),
+        views.renamed("vw_budget_spending_by_program", gold.fact_budget_spending_by_program(lay.silver("Project"), pillars)),
+        views.renamed("vw_pillar_categories", pillars),
+        lay.silver("Project").select(F.col("ProjectId").alias("ProgramId"), F.col("ProjectName").alias("Program")),
     )
 
 
@@ -438,20 +456,22 @@ def subtree_budget_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ------------------------------------------------------------ catalog set-up
 
 def create_control_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Create the control and audit tables (twice: the second run changes nothing); their columns."""
-    lake = Lakehouse.isolated(spark, raw_dir)
-    lake.create_control_tables()
-    lake.create_control_tables()
-    declared = {
-        "entity": (lake.entity_table, ENTITY_SCHEMA),
-        "entity_schema": (lake.mapping_table, MAPPING_SCHEMA),
-        "entity_log": (lake.log_table, LOG_SCHEMA),
-    }
+    """Create the control and audit tables (twice: the second run changes nothing); their columns.
+
+    The control tables take the columns of the given ones; entity ids are integers in both.
+    """
+    lake, raw = Lakehouse.isolated(spark, raw_dir), RawFolder(spark, raw_dir)
+    mappings = raw.table("entity_schema").withColumn("EntityId", F.col("EntityId").cast("int"))
+    for _ in range(2):
+        lake.create_control_tables(raw.table("entity").schema, mappings.schema)
     rows = []
-    for short, (qualified, schema) in declared.items():
+    for short, qualified in (
+        ("entity", lake.entity_table), ("entity_schema", lake.mapping_table), ("entity_log", lake.log_table),
+    ):
         stored = {f.name: f.dataType.simpleString() for f in spark.table(qualified).schema.fields}
-        for position, f in enumerate(schema.fields, start=1):
-            rows.append((short, position, f.name, stored[f.name]))
+        # A table's partition columns are stored last; the log declares its own first.
+        order = LOG_SCHEMA.names if short == "entity_log" else list(stored)
+        rows += [(short, position, name, stored[name]) for position, name in enumerate(order, start=1)]
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
@@ -482,10 +502,13 @@ def publish_reporting_views(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curate, refresh gold, publish the five views twice; rows each view returns."""
     lake, _ = curated_lakehouse(spark, raw_dir)
     silver_to_gold(lake)
-    bodies = views.view_sql(lake.gold_database, {
-        "project": lake.silver_table(lake.entity("Project")),
-        "project_summary": lake.silver_table(lake.entity("ProjectSummary")),
-    })
+    for name in ("Project", "ProjectSummary"):  # curation leaves out entities not marked as available
+        if not tables.exists(spark, lake.silver_table(lake.entity(name))):
+            written_silver(layer(spark, raw_dir), lake, name)
+    bodies = {name: views.renaming_sql(name, lake.gold_table(table)) for name, (table, _) in views.RENAMED.items()}
+    bodies["vw_programs"] = views.programs_sql(*[
+        lake.silver_table(lake.entity(name)) for name in ("Project", "ProjectSummary")
+    ])
     views.publish_views(spark, lake.reporting_database, bodies)
     names = views.publish_views(spark, lake.reporting_database, bodies)
     return union_all([

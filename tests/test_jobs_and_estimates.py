@@ -186,3 +186,11 @@ def test_similarity_minhash_candidates_keep_identical_texts(spark):
     got = {(r.a, r.b) for r in similarity.near_duplicate_pairs(df, "k", "t").collect()}
     assert {(1, 2), (1, 3), (2, 3)} <= got
     assert not any(4 in p or 5 in p for p in got)
+
+
+def test_published_views_show_all_rows(spark, odd_dir):
+    counts = {r.view_name: r.row_count for r in runs.publish_reporting_views(spark, odd_dir).collect()}
+    lay = runs.layer(spark, odd_dir)
+    assert len(counts) == 5
+    assert counts["vw_programs"] == lay.silver("Project").count()
+    assert counts["vw_district_census_tract"] == runs.dim_district_census_tract(spark, odd_dir).count()
