@@ -1,10 +1,9 @@
 """Estimates that stay cheap at any scale: sketches, heavy hitters and a
 stratified audit sample.
 
-* distinct projects per tract: an exact two-level count (distinct (tract,
-  project) pairs, reduced map-side, then counted per tract).  A HyperLogLog
-  sketch is off by one on groups of two or three values, which breaks a
-  relative error bound, and the pairs are far fewer than the rows;
+* distinct projects per tract: a HyperLogLog sketch per tract, merged from partial
+  sketches, so only one sketch per tract and task is shuffled.  Small groups are
+  counted nearly exactly, large ones to about one percent;
 * allocation quantiles per district: ``percentile_approx`` (a mergeable
   quantile summary), rank error 1/accuracy;
 * heavy hitters: exact per-tract counts by partial aggregation (the number of
@@ -22,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Accuracy of the quantile summary: rank error at most 1/QUANTILE_ACCURACY of the group.
 QUANTILE_ACCURACY = 10_000
+# A sketch has 2 ** SKETCH_BITS registers.
+SKETCH_BITS = 14
 # A tract is reported as a heavy hitter from this share of rows on.
 HEAVY_SHARE = 0.015
 # Buckets of the radix select that draws the stratified sample.
@@ -29,18 +30,13 @@ SAMPLE_BUCKETS = 4096
 
 
 def approx_distinct_projects_per_tract(amounts: DataFrame, reports: DataFrame) -> DataFrame:
-    """Distinct projects reporting amounts in each census tract (a tract with a
-    third of the rows is spread over tasks by the (tract, project) pairs)."""
-    r = reports.select("QuarterlyReportId", "ProjectId")
-    pairs = (
+    """Estimated number of distinct projects reporting amounts in each census tract."""
+    return (
         amounts.select("QuarterlyReportId", "CensusTractId")
         .where(F.col("CensusTractId").isNotNull())
-        .join(r, "QuarterlyReportId", "inner")
-        .select("CensusTractId", "ProjectId")
-        .distinct()
-    )
-    return pairs.groupBy("CensusTractId").agg(
-        F.count("ProjectId").cast("double").alias("distinct_projects")
+        .join(reports.select("QuarterlyReportId", "ProjectId"), "QuarterlyReportId", "inner")
+        .groupBy("CensusTractId")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ProjectId", SKETCH_BITS)).cast("double").alias("distinct_projects"))
     )
 
 

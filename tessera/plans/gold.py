@@ -144,13 +144,13 @@ def taxonomy_bridge(
     """Resolve (FunctionGroup, FunctionType, ProjectName) name triples to ids.
 
     An unknown name gives no row; a name held by several rows gives every
-    combination; NULL ids are dropped.
+    combination; NULL ids are dropped.  A repeated triple counts once.
     """
     fg = function_groups.select("FunctionGroupId", "FunctionGroup").where(F.col("FunctionGroupId").isNotNull())
     ft = function_types.select("FunctionTypeId", "FunctionType").where(F.col("FunctionTypeId").isNotNull())
     pr = projects.select("ProjectId", "ProjectName").where(F.col("ProjectId").isNotNull())
     return (
-        triples.join(fg, "FunctionGroup", "inner")
+        triples.distinct().join(fg, "FunctionGroup", "inner")
         .join(ft, "FunctionType", "inner")
         .join(pr, "ProjectName", "inner")
         .select("FunctionGroupId", "FunctionTypeId", "ProjectId")

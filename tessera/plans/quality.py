@@ -26,7 +26,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, distinct non-NULL values and padded text values of every column.
 
     One pass per table: all columns of a table are profiled by one aggregation
-    (distinct counts are exact).
+    (distinct counts are exact; texts are told apart by their SHA-256 digests, so
+    long ones are not shuffled).
     """
     frames = []
     for name, df in tables.items():
@@ -34,7 +35,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         for i, f in enumerate(df.schema.fields):
             c = F.col(quote(f.name))
             aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"_n{i}"))
-            aggs.append(F.count_distinct(c).alias(f"_d{i}"))
+            value = F.unhex(F.sha2(c, 256)) if isinstance(f.dataType, T.StringType) else c
+            aggs.append(F.count_distinct(value).alias(f"_d{i}"))
             if isinstance(f.dataType, T.StringType):
                 aggs.append(F.count(F.when(_padded(c), 1)).alias(f"_p{i}"))
         stats = df.agg(*aggs)

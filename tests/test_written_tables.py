@@ -6,7 +6,7 @@ import pytest
 from helpers import as_bag, spark_rows
 
 from tessera import runs
-from tessera.plans import views
+from tessera.plans import estimates, gold, quality, views
 
 
 def _catalog(spark) -> dict[str, str]:
@@ -47,3 +47,27 @@ def test_views_show_business_names(spark):
     shown = views.renamed("vw_budget_spending_by_geography", rows)
     assert shown.columns == ["DistrictCensusTractId", "BudgetAllocation", "BudgetExpenditure", "Variance"]
     assert tuple(shown.first()) == (7, "1", "2", None)
+
+
+def test_column_profile_counts_texts_exactly(spark):
+    rows = [(1, " a"), (1, "a"), (2, "a"), (None, None), (3, "")]
+    profile = quality.column_profile({"t": spark.createDataFrame(rows, "n int, s string")})
+    got = {r.column_name: (r.row_count, r.null_count, r.distinct_count, r.padded_count) for r in profile.collect()}
+    assert got == {"n": (5, 1, 3, None), "s": (5, 1, 3, 1)}
+
+
+def test_bridge_resolves_repeated_and_unknown_names(spark):
+    triples = spark.createDataFrame([("g", "t", "p"), ("g", "t", "p"), ("other", "t", "p"), ("g", "t", None)],
+                                    "FunctionGroup string, FunctionType string, ProjectName string")
+    groups = spark.createDataFrame([(1, "g")], "FunctionGroupId long, FunctionGroup string")
+    types = spark.createDataFrame([(2, "t"), (None, "t")], "FunctionTypeId long, FunctionType string")
+    projects = spark.createDataFrame([(3, "p"), (4, "p"), (5, None)], "ProjectId long, ProjectName string")
+    assert sorted(map(tuple, gold.taxonomy_bridge(triples, groups, types, projects).collect())) == [(1, 2, 3), (1, 2, 4)]
+
+
+def test_distinct_projects_of_small_tracts(spark):
+    rows = [(tract * 100 + i, tract) for tract in range(1, 60) for i in range(tract)]
+    amounts = spark.createDataFrame(rows + rows + [(1, None)], "QuarterlyReportId long, CensusTractId long")
+    reports = spark.createDataFrame([(r, r) for r, _ in rows], "QuarterlyReportId long, ProjectId long")
+    got = {r.CensusTractId: r.distinct_projects for r in estimates.approx_distinct_projects_per_tract(amounts, reports).collect()}
+    assert got.keys() == set(range(1, 60)) and all(abs(n - tract) <= tract / 10 for tract, n in got.items())
