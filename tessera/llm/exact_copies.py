@@ -24,16 +24,21 @@ id sorts after all others.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import checkpointed, scratch_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives on disk.  Without reserved space, a partition with little state takes little disk.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 SALT_ROWS = 1000
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def normalized(text: Column) -> Column:
@@ -49,6 +54,22 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(F.encode(text, "UTF-8"), 256))
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """The session with these settings, which are put back at the end."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def update_state(spark: SparkSession, fingerprints: str, state_dir: str) -> DataFrame:
     """Stream new fingerprint files into the state; returns the current group of each digest.
 
@@ -65,19 +86,12 @@ def update_state(spark: SparkSession, fingerprints: str, state_dir: str) -> Data
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "row")).alias("first"),
         F.count(F.lit(1)).alias("size"),
     )
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, ROCKSDB)
-    try:
+    with _settings(spark, STATE_STORE):
         (
             groups.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start()
             .awaitTermination()
         )
-    finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
     latest = spark.read.parquet(changed).groupBy("digest").agg(F.max_by(F.struct("first", "size"), "batch").alias("g"))
     return latest.select("digest", F.col("g.first").alias("first"), F.col("g.size").alias("size"))
 
