@@ -47,6 +47,8 @@ CLASSES = 128
 #: Turns in which nodes are compared with leaders, and leaders per node and turn, before the remaining pairs are formed.
 TURNS = 3
 LEADERS = 4
+
+
 @dataclass(frozen=True)
 class Join:
     """Words of an n-gram, and the threshold in hundredths."""
@@ -159,14 +161,23 @@ def _may_link(a: str, b: str, join: Join) -> Column:
     return lengths & ((100 + join.percent) * rest >= join.percent * (x + y))
 
 
+def _key() -> Column:
+    """A number for a document's id; documents without an id share one."""
+    return F.xxhash64("doc_id").alias("key")
+
+
 def _sets(docs: DataFrame, join: Join, nodes: DataFrame) -> DataFrame:
-    """The set of every node in ``nodes``."""
-    wanted = _count(nodes, lambda batch: [batch["node"].to_numpy().view(np.uint64)])
+    """The set of every node in ``nodes``, which also holds the key of a document with that set.
+
+    Only documents whose key may be wanted are split into n-grams again.
+    """
+    wanted = _count(nodes.select("node", "key"), lambda batch: [c.to_numpy().view(np.uint64) for c in batch.columns])
     shared = docs.sparkSession.sparkContext.broadcast(wanted > 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, seen = shared.value, set()
         for batch in batches:
+            batch = batch.filter(pa.array(wanted[_bucket(batch["key"].to_numpy().view(np.uint64))]))
             found = []
             for grams in ngram_sets(batch["text"], join.words):
                 node = node_of(grams)
@@ -176,7 +187,7 @@ def _sets(docs: DataFrame, join: Join, nodes: DataFrame) -> DataFrame:
             nodes, sets = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_pydict({"node": pa.array(nodes, pa.int64()), "grams": pa.array(sets, pa.binary())})
 
-    found = docs.select("text").mapInArrow(run, "node bigint, grams binary")
+    found = docs.select("text", _key()).mapInArrow(run, "node bigint, grams binary")
     return checkpointed(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
@@ -210,7 +221,8 @@ def _links(docs: DataFrame, pairs: DataFrame, members: DataFrame, join: Join) ->
     nodes = members.where(F.col("node").isNotNull()).dropDuplicates(["node"])
     open_ = checkpointed(_compare(pairs, nodes, "classes", near))
     ends = open_.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return checkpointed(_compare(open_, _sets(docs, join, ends), "grams", equal))
+    wanted = checkpointed(nodes.select("node", _key()).join(ends, "node"))
+    return checkpointed(_compare(open_, _sets(docs, join, wanted), "grams", equal))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -227,15 +239,15 @@ def components(links: DataFrame) -> DataFrame:
         # A node's root learns what the node's neighbours know.
         roots = near.join(state.select("node", F.col("component").alias("root")), "node").select(F.col("root").alias("node"), "component")
         jumps = state.join(state.select(F.col("node").alias("component"), F.col("component").alias("up")), "component").select(
-            "node", F.col("up").alias("component")
+            "node", F.col("up").alias("component"), F.col("component").alias("before")
         )
         after = checkpointed(
-            jumps.unionByName(near).unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
+            jumps.unionByName(near.unionByName(roots), allowMissingColumns=True).groupBy("node")
+            .agg(F.min("component").alias("component"), F.max("before").alias("before"))
         )
-        moved = after.join(state.select("node", F.col("component").alias("before")), "node").where("component != before")
-        if moved.isEmpty():
-            return after
-        state = after
+        state = after.select("node", "component")
+        if after.where("component != before").isEmpty():
+            return state
 
 
 def _shared_postings(docs: DataFrame, join: Join) -> DataFrame:
