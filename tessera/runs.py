@@ -23,7 +23,8 @@ from tessera.jobs.lakehouse import Lakehouse, utc_now
 from tessera.jobs.refresh import silver_to_gold
 from tessera.jobs import quarantine
 from tessera.operators import hierarchy, identity, similarity, tables
-from tessera.plans import estimates, gold, quality, reports, views
+from tessera.operators.cleanse import cleansing_columns
+from tessera.plans import estimates, follow_up, gold, quality, reports, views
 from tessera.plans.silver import RawLayer
 from tessera.session import use_utc
 from tessera.sources import control
@@ -400,6 +401,29 @@ def tract_coverage_by_district(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.tract_coverage_by_district(lay.silver("CensusTract"), lay.silver("QuarterlyCensusAmount"))
 
 
+def project_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How each program's status, category and allocation changed from update to update."""
+    lay = layer(spark, raw_dir)
+    updates = lay.raw("project_update")
+    mappings = collect_mappings(control.mappings_of(lay.entities, lay.mappings, "Project"))
+    return follow_up.project_change_log(
+        lay.silver("Project"), updates.select("UpdateId", *cleansing_columns(updates.schema, mappings))
+    )
+
+
+def spend_by_pillar_and_district(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return follow_up.spend_by_pillar_and_district(
+        lay.silver("QuarterlyCensusAmount"), lay.silver("QuarterlyReport"), lay.silver("Project"), _pillars(lay),
+        lay.silver("CensusTract"),
+    )
+
+
+def missing_quarterly_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    lay = layer(spark, raw_dir)
+    return follow_up.missing_quarterly_reports(lay.silver("Project"), lay.silver("QuarterlyReport"))
+
+
 # --------------------------------------------------------------------- estimates
 
 def approx_distinct_projects_per_tract(spark: SparkSession, raw_dir: str) -> DataFrame:
