@@ -72,3 +72,35 @@ def silver_to_gold(
         audit.append(spark, lake.log_table, [record])
         appended.append(record)
     return audit.records_frame(spark, appended)
+
+
+#: The keys of each fact with the gold dimension that must hold them; departments are a silver table.
+FACT_KEYS = {
+    "fact_budget_spending_by_program": {"SpendingGroupCategoryId": "dim_pillar_categories"},
+    "fact_budget_spending_by_geography": {"DistrictCensusTractId": "dim_district_census_tract"},
+    "fact_project_allocation": {
+        "SpendingGroupCategoryId": "dim_pillar_categories",
+        "TreasuryExpenditureId": "dim_treasury_expenditure",
+        "DepartmentId": None,
+    },
+}
+
+
+def reconcile_gold(lake: Lakehouse, models: Sequence[str] = gold.CORE_MODELS + gold.TREASURY_MODELS) -> DataFrame:
+    """Per gold table: its last logged row count, the rows it holds, and rows with a key its dimensions lack."""
+    log = lake.spark.table(lake.log_table).where(F.col("Stage") == audit.STAGE_GOLD)
+    logged = log.groupBy("EntityName").agg(F.max_by("GoldCount", "ExecutionDate").cast("bigint").alias("logged_rows"))
+    counts = None
+    for name in models:
+        rows, missing = lake.gold(name), F.lit(False)
+        for key, dimension in FACT_KEYS.get(name, {}).items():
+            known = (lake.gold(dimension) if dimension else lake.silver("Department")).select(key).distinct()
+            rows = rows.join(known.withColumn(f"_{key}", F.lit(True)), key, "left")
+            missing = missing | F.col(f"_{key}").isNull()
+        count = rows.agg(F.count(F.lit(1)).alias("table_rows"), F.count_if(missing).alias("missing_keys"))
+        count = count.select(F.lit(name).alias("EntityName"), "table_rows", "missing_keys")
+        counts = count if counts is None else counts.unionByName(count)
+    agree = F.col("logged_rows").eqNullSafe(F.col("table_rows")) & (F.col("missing_keys") == 0)
+    return counts.join(logged, "EntityName", "left").select(
+        "EntityName", "logged_rows", "table_rows", "missing_keys", agree.alias("consistent")
+    )
