@@ -26,13 +26,14 @@ not NULL.  Repeated rows are copies of each other.
 
 from __future__ import annotations
 
+import gc
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.word_hashes import ngram_sets, node_of
@@ -288,20 +289,33 @@ def _open_pairs(postings: DataFrame, join: Join) -> DataFrame:
     ).distinct()
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps now.
+
+    Spark deletes them once the JVM has collected the plans that made them, which a
+    session with a large heap may not do before its disks are full.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def find_near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
     """doc_id, n_shingles and component_id of every document."""
     spark = docs.sparkSession
     members = checkpointed(_members(docs, join))
     with scratch_folder(spark, "postings") as folder:
         _shared_postings(docs, join).write.parquet(f"{folder}/0")
+        _free_shuffles(spark)
         postings = spark.read.parquet(f"{folder}/0").withColumn("component", F.col("node"))
         links = _links(docs, _led_pairs(postings, join, 0), members, join)
         for turn in range(1, TURNS + 1):
             found = components(links)
             _still_open(postings.drop("component"), found).write.parquet(f"{folder}/{turn}")
+            _free_shuffles(spark)
             postings = spark.read.parquet(f"{folder}/{turn}")
             pairs = _led_pairs(postings, join, turn) if turn < TURNS else _open_pairs(postings, join)
             links = links.unionByName(_links(docs, pairs, members, join))
+            _free_shuffles(spark)
     found = components(links)
     named = members.drop("classes").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.where(F.col("node").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
