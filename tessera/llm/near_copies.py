@@ -52,10 +52,11 @@ LEADERS = 4
 
 @dataclass(frozen=True)
 class Join:
-    """Words of an n-gram, and the threshold in hundredths."""
+    """Words of an n-gram, the threshold in hundredths, and the number of documents from which an n-gram is split."""
 
     words: int = 5
     percent: int = 75
+    hot: int = HOT
 
     def prefix(self, size: int) -> int:
         return size - -(-self.percent * size // 100) + 1
@@ -121,14 +122,14 @@ def _members(docs: DataFrame, join: Join) -> DataFrame:
 
 
 def _postings(docs: DataFrame, join: Join, counts: np.ndarray) -> DataFrame:
-    """The prefix of every set: gram, node, size, position, and the part of a gram that is split."""
+    """The prefix of every set: gram, node, size, position, the number of the gram's parts, and the own part."""
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = shared.value, set()
         for batch in batches:
             for start in range(0, len(batch), 500):
-                columns: list[list[np.ndarray]] = [[], [], [], [], []]
+                columns: list[list[np.ndarray]] = [[], [], [], [], [], []]
                 for grams in ngram_sets(batch["text"].slice(start, 500), join.words):
                     node = node_of(grams)
                     if not len(grams) or node in seen:
@@ -136,22 +137,22 @@ def _postings(docs: DataFrame, join: Join, counts: np.ndarray) -> DataFrame:
                     seen.add(node)
                     often = counts[_bucket(grams)]
                     first = np.argsort(often, kind="stable")[: join.prefix(len(grams))]
-                    parts = often[first] // HOT + 1
+                    parts = often[first] // join.hot + 1
                     for column, values in zip(columns, (
                         grams[first].view(np.int64), np.full(len(first), node), np.full(len(first), len(grams)),
-                        np.arange(len(first)), (node & 0xFFFFFF) % parts,
+                        np.arange(len(first)), parts, (node & 0xFFFFFF) % parts,
                     ), strict=True):
                         column.append(values)
                 if columns[0]:
                     arrays = [np.concatenate(c) for c in columns]
                     yield pa.RecordBatch.from_pydict({
                         name: pa.array(a, kind) for name, a, kind in zip(
-                            ("gram", "node", "size", "position", "split"), arrays,
-                            (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()), strict=True,
+                            ("gram", "node", "size", "position", "parts", "split"), arrays,
+                            (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32()), strict=True,
                         )
                     })
 
-    return docs.select("text").mapInArrow(run, "gram bigint, node bigint, size int, position int, split int")
+    return docs.select("text").mapInArrow(run, "gram bigint, node bigint, size int, position int, parts int, split int")
 
 
 def _may_link(a: str, b: str, join: Join) -> Column:
@@ -252,11 +253,11 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _shared_postings(docs: DataFrame, join: Join) -> DataFrame:
-    """Postings of n-grams with more than one node."""
+    """Postings of n-grams with more than one node, and all postings of n-grams that are split."""
     counts = _count(docs.select("text"), lambda batch: ngram_sets(batch["text"], join.words))
     group = Window.partitionBy("gram", "split")
-    # Parts of a split n-gram may hold a single node and stay.
-    shared = (F.min("node").over(group) != F.max("node").over(group)) | (F.col("split") > 0)
+    # A node that is alone in its part, the first one included, may meet others of the n-gram's nodes in another part.
+    shared = (F.min("node").over(group) != F.max("node").over(group)) | (F.col("parts") > 1)
     return _postings(docs, join, counts).withColumn("shared", shared).where("shared").select("gram", "node", "size", "position")
 
 

@@ -135,6 +135,12 @@ def test_near_copies_match_brute_force(documents):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_meet_when_their_ngrams_are_split(documents):
+    texts = [f"{prose(60, pair)} {end}" for pair in range(24) for end in ("one", "two")]
+    rows = near_copies.find_near_copies(documents(texts), near_copies.Join(hot=1)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_ngram_sets_do_not_depend_on_the_chunk():
     texts = [*ODD, *(prose(40, i) for i in range(5))]
     whole = [s.tolist() for s in word_hashes.ngram_sets(pa.array(texts, pa.string()), 5)]
