@@ -36,11 +36,14 @@ SAMPLE = 4000
 THRESHOLD = 0.5
 REACH = 40
 REPLACEMENT = "<secret>"
-_NAMES = r"(?:passw(?:or)?d|pwd|secret|token|credential|(?:api|access|private|auth)[_-]?key)s?"
+_NAMES = r"(?:passw(?:or)?d|pwd|secret|token|credential|access[_-]?key[_-]?id|(?:api|access|private|auth|secret)[_-]?key)s?"
 _ASSIGNED = rf"(?i:{_NAMES}[\"']?\x20?[:=]\x20?[\"']?)"
+#: In NAME=value, the name is no part of the second alternative's run: "=" only ends one, as padding.  A run that ends
+#: with a credential's name and is assigned a value is left to the first alternative, which starts at that name.
 CANDIDATE = (
     rf"{_ASSIGNED}[^\s\"']{{8,}}+"
-    r"|(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{12,}+"
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
+    rf"(?!(?<=(?i:{_NAMES}))[\"']?\x20?[:=]\x20?[\"']?[^\s\"']{{8}})(?:={{1,2}}+(?![A-Za-z0-9+/_=-]))?+"
 )
 #: Every candidate holds one of these; most texts are ruled out by this quick search.
 _HINT = "[0-9:=]"

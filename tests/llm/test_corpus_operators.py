@@ -199,6 +199,28 @@ def test_secrets_are_replaced_and_other_values_stay(documents):
     assert all(cleaned[i].text == texts[i] for i in range(20, len(texts)))
 
 
+@pytest.mark.parametrize("others", [0, 20])
+def test_secrets_in_settings_with_prefixed_names(documents, others):
+    # Invented values in the shape of credentials; with enough other values there is a forest.
+    def value(i: int) -> str:
+        return hashlib.sha1(str(i).encode()).hexdigest()
+
+    names = ["DB_PASSWORD", "AWS_ACCESS_KEY_ID", "GITHUB_TOKEN", "DB2_REPLICA_PASSWORD", "APP_SECRET_KEY"]
+    shapes = [value, lambda i: "AKIA" + value(i)[:16].upper(), lambda i: "ghp_" + value(i)[:36], value, value]
+    settings = [f"export {name}={shape(i)}\nPORT=80" for i in range(6) for name, shape in zip(names, shapes, strict=True)]
+    texts = settings + [f"commit {value(-i - 1)} and size={10**15 + i}" for i in range(others)]
+    cleaned = {r.doc_id: r.text for r in secrets.replace_secrets(documents(texts)).collect()}
+    assert [cleaned[i] for i in range(len(settings))] == [f"export {name}=<secret>\nPORT=80" for name in names] * 6
+    assert [cleaned[i] for i in range(len(settings), len(texts))] == texts[len(settings):]
+
+
+def test_secret_candidates_keep_padding_and_leave_names_out(documents):
+    # Invented values in the shape of keys.
+    texts = ["x QUJDREVGR0hJSktMTU5PUFFSU1Q0NQ== y", "key1=QUJDREVGR0hJ5A= y", "see abcdef123456token: no", "a/b?id=abcdef123456&n=1"]
+    found = {r.doc_id: r.value for r in secrets.find_candidates(documents(texts)).collect()}
+    assert found == {0: "QUJDREVGR0hJSktMTU5PUFFSU1Q0NQ==", 1: "QUJDREVGR0hJ5A=", 2: "abcdef123456token", 3: "abcdef123456"}
+
+
 def test_page_text_removes_frames_and_templates(spark):
     frame = '<div><span>Subscribe to our letter</span></div>'
     pages = [
