@@ -3,8 +3,9 @@
 Per document: words, symbols, repeated lines and repeated three-word windows.
 Across documents: every line is normalised (case and white space folded, digits
 as one sign) and hashed, and each source's distinct documents are counted per
-line; copies of one text count once, so copying alone makes no line frequent.  A line found in at least ``min_documents`` documents of a source and in
-at least ``min_share`` of them is boilerplate of that source.  A document is
+line; copies of one text count once, so copying alone makes no line frequent, nor a
+frequent line rare.  A line found in at least ``min_documents`` distinct documents
+of a source and in at least ``min_share`` of them is boilerplate of that source.  A document is
 depleted, and rejected, when it had text beyond such lines to lose: less than
 ``min_words_left`` words and less than ``min_share_left`` of its words remain.
 
@@ -42,7 +43,7 @@ class Rules:
 
     min_words: int = 50
     max_repeated_share: float = 0.5
-    min_documents: int = 100
+    min_documents: int = 5
     min_share: float = 0.01
     min_words_left: int = 20
     min_share_left: float = 0.2
@@ -122,7 +123,7 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     lines = measured.select(
         "row", "source", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l")
     ).select("row", "source", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-    sizes = measured.groupBy("source").agg(F.count(F.lit(1)).alias("of"))
+    sizes = measured.select("source", "text_hash").distinct().groupBy("source").agg(F.count(F.lit(1)).alias("of"))
     frequent = (
         lines.select("source", "line", "text_hash").distinct()
         .groupBy("source", "line").agg(F.count(F.lit(1)).alias("documents"))

@@ -86,6 +86,15 @@ def test_line_frequency_rejects_depleted_documents(documents):
     assert rows[27].n_words == 0 and rows[27].base_failed
 
 
+def test_line_frequency_counts_distinct_texts_of_small_and_copied_sources(documents):
+    boilerplate = prose(60, 0)
+    small = [f"{boilerplate}\nid {chr(97 + i)}" for i in range(6)] + [prose(60, i) for i in range(1, 20)]
+    copied = small + [prose(60, 99)] * 1000  # six rows are less than a hundredth of all, but not of the distinct texts
+    for texts in (small, copied):
+        rows = line_frequency.apply_rules(documents(texts).withColumn("source", F.lit("s"))).collect()
+        assert {r.doc_id for r in rows if not r.kept} == set(range(6))
+
+
 def test_repeated_words_matches_brute_force():
     pick = random.Random(3)
     for _ in range(300):
