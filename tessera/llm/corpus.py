@@ -45,7 +45,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Text statistics of every document and whether the quality rules keep it."""
+    """Text statistics of every document, whether the quality rules keep it, and its text without frequent lines."""
     return line_frequency.apply_rules(table(spark, folder, "documents"))
 
 

@@ -95,6 +95,15 @@ def test_line_frequency_counts_distinct_texts_of_small_and_copied_sources(docume
         assert {r.doc_id for r in rows if not r.kept} == set(range(6))
 
 
+def test_frequent_lines_are_removed_from_texts_of_their_source(documents):
+    own = [f"{prose(60, i)}\n\n{prose(5, i)}" for i in range(12)]
+    texts = [f"Read {i}  MORE here\n{text}\nread 7 more here" for i, text in enumerate(own)] + ODD
+    docs = documents(texts).withColumn("source", F.when(F.col("doc_id") < 8, "a").when(F.col("doc_id") < 12, "b"))
+    rows = {r.doc_id: r for r in line_frequency.apply_rules(docs).collect()}
+    assert [rows[i].text for i in range(len(texts))] == own[:8] + texts[8:]  # four documents make no line frequent
+    assert all(rows[i].n_words_left == len((rows[i].text or "").split()) for i in range(len(texts)))
+
+
 def test_repeated_words_matches_brute_force():
     pick = random.Random(3)
     for _ in range(300):
