@@ -8,7 +8,10 @@ site's template, and its blocks go: menus, footers, adverts, notices.  Pages wit
 the same article count once, so a copied page does not turn into a template.
 
 What a small site shows too rarely to count is told by its element or class
-(``nav``, ``footer``, ``class="comments"`` ...).  Of what remains, the blocks in
+(``nav``, ``footer``, ``class="comments"`` ...).  A class is a weaker sign, as layouts
+are named for their parts too (``class="content has-sidebar"``): it says nothing of an
+``article`` or ``main`` inside, nor of an element with more than half of the page's
+text.  Of what remains, the blocks in
 ``article`` or ``main`` are the main text, or all of them where a page has
 neither.  Paragraphs, headings, list items and the article itself are never
 taken for templates: texts may repeat a passage rightly.
@@ -75,6 +78,8 @@ class _Element:
     container: int | None
     frame: bool
     main: bool
+    #: Number among the elements whose class or id names a frame.
+    named: int | None
 
 
 @dataclass
@@ -95,6 +100,8 @@ def _hash(text: str) -> int:
 def parse(source: str) -> Page:
     """Cut a page into blocks."""
     page, open_, text, at = Page(), [], [], 0
+    named: list[list[int]] = []  # for each block, the elements around it that are named as frames
+    sizes: list[int] = []  # text in each of these elements
 
     def end_block() -> None:
         block = " ".join("".join(text).split())
@@ -104,6 +111,16 @@ def parse(source: str) -> Page:
             page.containers.append([e.container for e in open_ if e.container is not None])
             page.frame.append(any(e.frame for e in open_))
             page.main.append(any(e.main for e in open_))
+            around: list[int] = []
+            for e in open_:
+                if e.main and e.named is None:
+                    around.clear()
+                elif e.named is not None:
+                    around.append(e.named)
+            named.append(around)
+            if not page.frame[-1]:
+                for i in around:
+                    sizes[i] += len(block)
 
     def close(depth: int, end: int) -> None:
         while len(open_) > depth:
@@ -146,12 +163,17 @@ def parse(source: str) -> Page:
             main = tag in ("article", "main")
             inside = main or any(e.main for e in open_)
             frame = tag in FRAME or tag == "header" and not inside
-            if not main and tag not in ("html", "body"):
-                frame = frame or bool(FRAME_CLASS.search(names))
-            open_.append(_Element(tag, token.start(), container, frame, main))
+            number = None
+            # An article named as a frame, such as a reader's comment, does not stand out from the frame around it.
+            if tag not in ("html", "body") and FRAME_CLASS.search(names) and (not main or any(e.named is not None for e in open_)):
+                number = len(sizes)
+                sizes.append(0)
+            open_.append(_Element(tag, token.start(), container, frame, main, number))
     add(source[at:])
     end_block()
     close(0, len(source))
+    half = sum(len(t) for t, frame in zip(page.texts, page.frame, strict=True) if not frame) / 2
+    page.frame = [frame or any(sizes[i] <= half for i in around) for frame, around in zip(page.frame, named, strict=True)]
     return page
 
 

@@ -250,6 +250,19 @@ def test_page_text_removes_frames_and_templates(spark):
     assert texts == {**{i: f"Text {i} & more end Same line" for i in range(8)}, 90: "", 91: "", 92: "T a b"}
 
 
+@pytest.mark.parametrize(("source", "want"), [
+    ('<div class="content has-sidebar"><p>Ad<article><p>Long text</article></div><p>Much more text beside the article</p>', ["Long text"]),
+    ('<h1>T</h1><div class="content has-sidebar"><p>Long text<div class="share">Send</div></div>', ["T", "Long text"]),
+    ('<article>Long text</article><div class="comments"><article class="comment">Nice</article></div>', ["Long text"]),
+    ('<article class="notice">Long text<div class="related">More</div></article>', ["Long text"]),
+])
+def test_layouts_named_for_their_parts_keep_their_text(source, want):
+    page = page_text.parse(source)
+    blocks = list(zip(page.texts, page.frame, page.main, strict=True))
+    shown = [(text, main) for text, frame, main in blocks if not frame]
+    assert [text for text, main in shown if main or not any(page.main)] == want
+
+
 def test_empty_tables(documents):
     empty = documents([])
     for result in (
