@@ -4,7 +4,8 @@ A page is cut into blocks of text.  Every block knows the container elements
 that hold it, and every container has a hash of its source (white space folded).
 Spark counts, for each host, the pages on which a container recurs; one found on
 at least ``min_pages`` pages and ``min_share`` of the host's pages belongs to the
-site's template, and its blocks go: menus, footers, adverts, notices.  Pages with
+site's template, and its blocks go: menus, footers, adverts, notices.  ``enough_pages``
+are enough on any host, so that a large one loses the templates of its sections too.  Pages with
 the same article count once, so a copied page does not turn into a template.
 
 What a small site shows too rarely to count is told by its element or class
@@ -198,7 +199,7 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def extract_text(pages: DataFrame, *, min_pages: int = 5, min_share: float = 0.01) -> DataFrame:
+def extract_text(pages: DataFrame, *, min_pages: int = 5, min_share: float = 0.01, enough_pages: int = 20) -> DataFrame:
     """page_id, url, main text and its length in code points, for every page."""
     kind = {name: pages.schema[name].dataType.simpleString() for name in ("page_id", "url")}
     schema = (
@@ -216,7 +217,7 @@ def extract_text(pages: DataFrame, *, min_pages: int = 5, min_share: float = 0.0
         containers.select("host", "container", "article").distinct()
         .groupBy("host", "container").agg(F.count(F.lit(1)).alias("pages"))
         .where(F.col("pages") >= min_pages)
-        .join(sizes, "host").where(F.col("pages") >= min_share * F.col("of"))
+        .join(sizes, "host").where(F.col("pages") >= F.least(min_share * F.col("of"), F.lit(enough_pages)))
         .select("host", "container")
     )
     removed = containers.join(template, ["host", "container"]).groupBy("row").agg(F.collect_list("container").alias("removed"))

@@ -250,6 +250,13 @@ def test_page_text_removes_frames_and_templates(spark):
     assert texts == {**{i: f"Text {i} & more end Same line" for i in range(8)}, 90: "", 91: "", 92: "T a b"}
 
 
+def test_templates_of_a_section_are_found_on_a_large_host(spark):
+    notice = "<div>Tickets are sold here</div>"
+    pages = [(i, "https://site.example/p", f"{notice if i < 20 else ''}<p>Text {i}</p>") for i in range(2100)]
+    rows = page_text.extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"Text {i}" for i in range(2100)}
+
+
 @pytest.mark.parametrize(("source", "want"), [
     ('<div class="content has-sidebar"><p>Ad<article><p>Long text</article></div><p>Much more text beside the article</p>', ["Long text"]),
     ('<h1>T</h1><div class="content has-sidebar"><p>Long text<div class="share">Send</div></div>', ["T", "Long text"]),
