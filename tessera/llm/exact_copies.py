@@ -110,13 +110,17 @@ def find_copies(
     whose files must still be there for the comparison.
     """
     spark = docs.sparkSession
+    lasting = state_dir is not None
     state_dir = state_dir or scratch_path(spark, "copies")
     arrived = f"{state_dir}/fingerprints"
     docs.select("doc_id", *_place(), digest(normalized(F.col("text"))).alias("digest")).write.mode("append").parquet(arrived)
     groups = update_state(spark, arrived, state_dir)
     decided = spark.read.parquet(arrived).join(groups, "digest")
     texts = docs.select(*_place(), normalized(F.col("text")).alias("text"))
-    hits = checkpointed(decided.where(F.col("size") > 1).join(texts, ["file", "row"]))
+    copies = decided.where(F.col("size") > 1)
+    if lasting:
+        texts = _with_earlier(texts, copies)
+    hits = checkpointed(copies.join(texts, ["file", "row"]))
     different = checkpointed(_different(hits))
     if not different.isEmpty():
         decided = _regroup(decided, hits, different)
@@ -127,6 +131,17 @@ def find_copies(
     )
 
 
+def _with_earlier(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """``texts`` and those of ``copies`` from earlier runs, read from their files."""
+    place = ["file", "row"]
+    earlier = checkpointed(copies.select(*place).join(texts.select(*place), place, "left_anti"))
+    files = [r.file for r in earlier.select("file").distinct().collect()]
+    if not files:
+        return texts
+    stored = texts.sparkSession.read.parquet(*files).select(*_place(), normalized(F.col("text")).alias("text"))
+    return texts.unionByName(stored.join(earlier, place, "left_semi"))
+
+
 def _different(hits: DataFrame) -> DataFrame:
     """Digests of hits whose bytes are not those of the text that their group keeps."""
     salts = F.ceil(F.col("size") / SALT_ROWS).cast("int")

@@ -132,6 +132,17 @@ def test_exact_copies_state_lasts_between_runs(documents, tmp_path):
     assert groups.where("doc_id = 7").select("keep_id", "group_size", "kept").first() == (1, 2, False)
 
 
+def test_exact_copies_compare_texts_with_those_of_earlier_runs(documents, tmp_path):
+    def digest(text):
+        return F.unhex(F.hex(F.length(text) % 2))
+
+    state = str(tmp_path / "state")
+    exact_copies.find_copies(documents(["a", "b", "cc"]), state, digest)
+    rows = exact_copies.find_copies(documents(["b", "d", "ee"], [7, 8, 9]), state, digest).collect()
+    want = {0: (0, 1), 1: (1, 2), 2: (2, 1), 7: (1, 2), 8: (8, 1), 9: (9, 1)}
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in rows} == want
+
+
 def test_near_copies_match_brute_force(documents):
     pick, texts = random.Random(4), list(ODD)
     for group in range(6):
