@@ -1,8 +1,8 @@
 """Ready-made runs of the corpus operators over a folder of corpus tables.
 
-Each function takes a session and the folder that holds ``documents``, ``pages``
-and ``labels`` (one Parquet table each), works on whole tables and whole texts,
-and returns a DataFrame.
+Each function takes a session and the folder that holds ``documents``, ``pages``,
+``labels``, ``benchmark`` and ``embeddings`` (one Parquet table each), works on whole
+tables and whole texts, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    byte_bpe, exact_copies, line_frequency, near_copies, packing, page_text, passage_attention, personal_data, secrets,
-    sharding,
+    byte_bpe, decontamination, exact_copies, line_frequency, near_copies, packing, page_text, passage_attention,
+    personal_data, secrets, sharding, token_alignment, whitening,
 )
 
 SHARDS = 16
@@ -93,3 +93,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", passage_attention.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    files = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align_tokenizers(table(spark, folder, "documents"), *files)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and which items these are."""
+    found = decontamination.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    listed = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the first principal components of the table, each scaled to variance one."""
+    return whitening.whiten(table(spark, folder, "embeddings"))

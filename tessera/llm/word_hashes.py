@@ -33,11 +33,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in ``data``, and where each text's words begin; texts lie between ``offsets``."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in ``data``, and where each text's words begin; texts lie between ``offsets``.
+
+    ``between`` says for each byte whether it lies between words.
+    """
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
+    space = between[data]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = space[:-1], space[1:]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
@@ -55,7 +58,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])]
 
 
-def _combined(words: np.ndarray, n: int) -> np.ndarray:
+def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hashes of all runs of ``n`` words."""
     count = len(words) - n + 1
     runs = words[:count].copy()
@@ -77,12 +80,12 @@ def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
         end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + _CHUNK, "right")) - 1)
         end = min(end, len(texts))
         words, first = word_hashes(data[bounds[start] : bounds[end]], bounds[start : end + 1] - bounds[start])
-        runs = _combined(words, n) if len(words) >= n else words
+        runs = run_hashes(words, n) if len(words) >= n else words
         for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
             if b - a >= n:
                 yield _distinct(runs[a : b - n + 1])
             elif b > a:
-                yield _combined(words[a:b], b - a)
+                yield run_hashes(words[a:b], b - a)
             else:
                 yield np.empty(0, np.uint64)
         start = end
