@@ -27,6 +27,7 @@ not NULL.  Repeated rows are copies of each other.
 from __future__ import annotations
 
 import gc
+import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -168,6 +169,27 @@ def _key() -> Column:
     return F.xxhash64("doc_id").alias("key")
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps now.
+
+    Spark deletes them once the JVM has collected the plans that made them, which a
+    session with a large heap may not do before its disks are full.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` written to a new place below ``folder`` and read again; what made them is no longer needed.
+
+    Files are read in as few tasks as their size asks for, so steps on few rows stay cheap.
+    """
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    _free_shuffles(spark)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _sets(docs: DataFrame, join: Join, nodes: DataFrame) -> DataFrame:
     """The set of every node in ``nodes``, which also holds the key of a document with that set.
 
@@ -190,7 +212,7 @@ def _sets(docs: DataFrame, join: Join, nodes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"node": pa.array(nodes, pa.int64()), "grams": pa.array(sets, pa.binary())})
 
     found = docs.select("text", _key()).mapInArrow(run, "node bigint, grams binary")
-    return checkpointed(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, column: str, accept: Callable[[bytes, bytes], bool]) -> DataFrame:
@@ -207,8 +229,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, column: str, accept: Callable[[b
     return both.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
-def _links(docs: DataFrame, pairs: DataFrame, members: DataFrame, join: Join) -> DataFrame:
-    """The pairs that link.  Full sets are made only for pairs that the class counts leave open."""
+def _links(docs: DataFrame, pairs: DataFrame, members: DataFrame, join: Join, folder: str) -> DataFrame:
+    """The pairs that link, stored in ``folder``.  Full sets are made only for pairs that the class counts leave open."""
     def near(x: bytes, y: bytes) -> bool:
         x, y = np.frombuffer(x, np.uint8).astype(np.int64), np.frombuffer(y, np.uint8).astype(np.int64)
         if max(x.max(), y.max()) == 255:
@@ -221,21 +243,23 @@ def _links(docs: DataFrame, pairs: DataFrame, members: DataFrame, join: Join) ->
         return 100 * common >= join.percent * (len(x) + len(y) - common)
 
     nodes = members.where(F.col("node").isNotNull()).dropDuplicates(["node"])
-    open_ = checkpointed(_compare(pairs, nodes, "classes", near))
-    ends = open_.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = checkpointed(nodes.select("node", _key()).join(ends, "node"))
-    return checkpointed(_compare(open_, _sets(docs, join, wanted), "grams", equal))
+    with scratch_folder(docs.sparkSession, "pairs") as own:
+        open_ = _stored(_compare(pairs, nodes, "classes", near), own)
+        ends = open_.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = _stored(nodes.select("node", _key()).join(ends, "node"), own)
+        sets = _stored(_sets(docs, join, wanted), own)
+        return _stored(_compare(open_, sets, "grams", equal), folder)
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b); the component is its smallest node.
+def components(links: DataFrame, folder: str) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b), stored in ``folder``; the component is its smallest node.
 
     Each round hangs every node's neighbours on the smallest node around it and
     then follows the pointers, so chains shrink by more than half.
     """
     edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    state = checkpointed(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")))
-    edges = checkpointed(edges)
+    edges = _stored(edges, folder)
+    state = _stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")), folder)
     while True:
         near = edges.join(state.select(F.col("node").alias("b"), "component"), "b").select(F.col("a").alias("node"), "component")
         # A node's root learns what the node's neighbours know.
@@ -243,9 +267,9 @@ def components(links: DataFrame) -> DataFrame:
         jumps = state.join(state.select(F.col("node").alias("component"), F.col("component").alias("up")), "component").select(
             "node", F.col("up").alias("component"), F.col("component").alias("before")
         )
-        after = checkpointed(
+        after = _stored(
             jumps.unionByName(near.unionByName(roots), allowMissingColumns=True).groupBy("node")
-            .agg(F.min("component").alias("component"), F.max("before").alias("before"))
+            .agg(F.min("component").alias("component"), F.max("before").alias("before")), folder
         )
         state = after.select("node", "component")
         if after.where("component != before").isEmpty():
@@ -279,50 +303,42 @@ def _led_pairs(postings: DataFrame, join: Join, turn: int) -> DataFrame:
         .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count(F.lit(1)).alias("n"))
     )
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("n"), "b"))
-    return often.withColumn("rank", rank).where(F.col("rank") <= LEADERS).select("a", "b")
+    led = often.withColumn("rank", rank).where(F.col("rank") <= LEADERS)
+    return led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _open_pairs(postings: DataFrame, join: Join) -> DataFrame:
     """All pairs of nodes with a common n-gram that lie in different components."""
     across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
+    a, b = F.col("x.node"), F.col("y.node")
     return postings.alias("x").join(postings.alias("y"), across & _may_link("x", "y", join)).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")
+        F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
     ).distinct()
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished steps now.
-
-    Spark deletes them once the JVM has collected the plans that made them, which a
-    session with a large heap may not do before its disks are full.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def find_near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
     """doc_id, n_shingles and component_id of every document."""
     spark = docs.sparkSession
-    members = checkpointed(_members(docs, join))
-    with scratch_folder(spark, "postings") as folder:
-        _shared_postings(docs, join).write.parquet(f"{folder}/0")
-        _free_shuffles(spark)
-        postings = spark.read.parquet(f"{folder}/0").withColumn("component", F.col("node"))
-        links = _links(docs, _led_pairs(postings, join, 0), members, join)
+    with scratch_folder(spark, "near-copies") as folder:
+        members = _stored(_members(docs, join), folder)
+        postings = _stored(_shared_postings(docs, join), folder).withColumn("component", F.col("node"))
+        pairs = _stored(_led_pairs(postings, join, 0), folder)
+        compared, links = pairs, _links(docs, pairs, members, join, folder)
+        joined = components(links, folder)
         for turn in range(1, TURNS + 1):
-            found = components(links)
-            _still_open(postings.drop("component"), found).write.parquet(f"{folder}/{turn}")
-            _free_shuffles(spark)
-            postings = spark.read.parquet(f"{folder}/{turn}")
+            postings = _stored(_still_open(postings.drop("component"), joined), folder)
             pairs = _led_pairs(postings, join, turn) if turn < TURNS else _open_pairs(postings, join)
-            links = links.unionByName(_links(docs, pairs, members, join))
-            _free_shuffles(spark)
-    found = components(links)
-    named = members.drop("classes").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = named.where(F.col("node").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(names, "component", "left").select(
-        "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+            pairs = _stored(pairs.join(compared, ["a", "b"], "left_anti"), folder)
+            compared = compared.unionByName(pairs)
+            found = None if pairs.isEmpty() else _links(docs, pairs, members, join, folder)
+            if found is not None and not found.isEmpty():
+                links = links.unionByName(found)
+                joined = components(links, folder)
+        named = members.drop("classes").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        names = named.where(F.col("node").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        return checkpointed(named.join(names, "component", "left").select(
+            "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        ))
 
 
 def keep_one_of_each(docs: DataFrame, join: Join = Join()) -> DataFrame:
