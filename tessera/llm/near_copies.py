@@ -11,8 +11,8 @@ directly or through others, form a component.
   are shuffled.
 * Nodes that share a prefix n-gram are candidates if their sizes allow a link
   (length filter) and enough n-grams follow the shared one (positional filter).
-* Before full sets are fetched, the n-grams counted by class bound how much two
-  sets must differ (suffix filter).  What passes is compared exactly, each pair once.
+* Before pairs are made and full sets fetched, the n-grams counted by class bound
+  how much two sets must differ (suffix filter).  What passes is compared exactly, each pair once.
 
 A group of linked copies never expands into all of its pairs.  In a few turns
 every node is compared with nodes that lead many of its n-grams, and the links
@@ -31,6 +31,8 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -102,24 +104,30 @@ def _count(rows: DataFrame, values: Callable[[pa.RecordBatch], Iterable[np.ndarr
     return total.ravel()
 
 
-def _classes(grams: np.ndarray) -> bytes:
-    counts = np.bincount((grams % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+def _classes(grams: np.ndarray) -> np.ndarray:
+    return np.bincount((grams % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+
+
+def _odd(counts: np.ndarray) -> list[int]:
+    """Which classes have an odd count, as bits of whole numbers."""
+    return np.packbits((counts & 1).astype(bool)).view(np.int64).tolist()
 
 
 def _members(docs: DataFrame, join: Join) -> DataFrame:
-    """doc_id, size of the set, node and n-grams counted by class of every document."""
+    """doc_id, size of the set, node, n-grams counted by class, and classes with an odd count of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(ngram_sets(batch["text"], join.words))
+            counts = list(map(_classes, sets))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "size": pa.array(map(len, sets), pa.int32()),
                 "node": pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
-                "classes": pa.array(map(_classes, sets), pa.binary()),
+                "classes": pa.array([np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts], pa.binary()),
+                "odd": pa.array(map(_odd, counts), pa.list_(pa.int64())),
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, size int, node bigint, classes binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, size int, node bigint, classes binary, odd array<bigint>")
 
 
 def _postings(docs: DataFrame, join: Join, counts: np.ndarray) -> DataFrame:
@@ -307,11 +315,20 @@ def _led_pairs(postings: DataFrame, join: Join, turn: int) -> DataFrame:
     return led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _open_pairs(postings: DataFrame, join: Join) -> DataFrame:
-    """All pairs of nodes with a common n-gram that lie in different components."""
+def _open_pairs(postings: DataFrame, members: DataFrame, join: Join) -> DataFrame:
+    """All pairs of nodes with a common n-gram that lie in different components and may link.
+
+    Every n-gram that only one of two sets holds turns one class from odd to even or back.
+    So the sets differ in at least as many n-grams as there are classes that are odd in one of them
+    only, and texts that merely share a passage are told apart before they make a pair.
+    """
+    odd = members.where(F.col("node").isNotNull()).dropDuplicates(["node"]).select("node", "odd")
+    postings = postings.join(odd, "node")
     across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
+    differ = reduce(add, [F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(CLASSES // 64)])
+    close = (100 + join.percent) * differ <= (100 - join.percent) * (F.col("x.size") + F.col("y.size")).cast("bigint")
     a, b = F.col("x.node"), F.col("y.node")
-    return postings.alias("x").join(postings.alias("y"), across & _may_link("x", "y", join)).select(
+    return postings.alias("x").join(postings.alias("y"), across & close & _may_link("x", "y", join)).select(
         F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
     ).distinct()
 
@@ -327,14 +344,14 @@ def find_near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
         joined = components(links, folder)
         for turn in range(1, TURNS + 1):
             postings = _stored(_still_open(postings.drop("component"), joined), folder)
-            pairs = _led_pairs(postings, join, turn) if turn < TURNS else _open_pairs(postings, join)
+            pairs = _led_pairs(postings, join, turn) if turn < TURNS else _open_pairs(postings, members, join)
             pairs = _stored(pairs.join(compared, ["a", "b"], "left_anti"), folder)
             compared = compared.unionByName(pairs)
             found = None if pairs.isEmpty() else _links(docs, pairs, members, join, folder)
             if found is not None and not found.isEmpty():
                 links = links.unionByName(found)
                 joined = components(links, folder)
-        named = members.drop("classes").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        named = members.drop("classes", "odd").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         names = named.where(F.col("node").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
         return checkpointed(named.join(names, "component", "left").select(
             "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
