@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.jobs import audit
 from tessera.jobs.lakehouse import Lakehouse, utc_now
-from tessera.operators import tables
+from tessera.operators import buckets, tables
 from tessera.operators.cleanse import cleanse
 from tessera.sources.catalog import quote
 from tessera.sources.control import (
@@ -88,7 +88,10 @@ def write_silver(lake: Lakehouse, entity: Entity, batch: DataFrame, keys) -> str
     target = lake.silver_table(entity)
     lake.namespace.ensure_database(entity.silver_catalog, entity.silver_schema)
     if not tables.exists(spark, target):
-        tables.write_new(batch, target, entity.silver_format)
+        if keys and entity.silver_format.lower() == "parquet":
+            buckets.create(batch, target, keys, lake.buckets)
+        else:
+            tables.write_new(batch, target, entity.silver_format)
         return audit.OP_CREATED
     if entity.load_type == LOAD_INCREMENTAL and keys:
         tables.upsert(batch, target, keys)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import tables
+from tessera.operators.buckets import BUCKETS
 from tessera.plans.silver import BronzeLocator, locate_by_file_name
 from tessera.session import run_token, use_utc
 from tessera.sources.catalog import Namespace
@@ -33,6 +34,8 @@ class Lakehouse:
     gold_schema: tuple[str, str] = ("budget", "gold")
     reporting: tuple[str, str] = ("budget", "reporting")
     lenient: bool = False
+    #: Buckets of each new table that is written by key.
+    buckets: int = BUCKETS
     _entities: dict[str, Entity] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):

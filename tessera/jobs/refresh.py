@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.jobs import audit
 from tessera.jobs.lakehouse import Lakehouse, utc_now
-from tessera.operators import tables
+from tessera.operators import buckets, tables
 from tessera.plans import gold
 
 GoldBuilder = Callable[[Lakehouse], DataFrame]
@@ -28,9 +28,10 @@ BUILDERS: dict[str, GoldBuilder] = {
     "fact_budget_spending_by_program": lambda lake: gold.fact_budget_spending_by_program(
         lake.silver("Project"), lake.gold("dim_pillar_categories")
     ),
-    "dim_district_census_tract": lambda lake: gold.dim_district_census_tract(lake.silver("CensusTract")),
+    "dim_district_census_tract": lambda lake: gold.dim_district_census_tract(lake.silver("CensusTract"), sources=True),
     "fact_budget_spending_by_geography": lambda lake: gold.fact_budget_spending_by_geography(
-        lake.silver("QuarterlyCensusAmount"), lake.silver("CensusTract"), lake.gold("dim_district_census_tract")
+        lake.silver("QuarterlyCensusAmount"), lake.silver("CensusTract"),
+        gold.dim_district_census_tract(lake.silver("CensusTract"), sources=True), sources=True,
     ),
     "dim_treasury_expenditure": lambda lake: gold.dim_treasury_expenditure(
         lake.silver("ExpenditureCategory"), lake.silver("ExpenditureCategoryGroup"), lake.silver("Project")
@@ -44,6 +45,27 @@ BUILDERS: dict[str, GoldBuilder] = {
 }
 
 
+#: Keys by which the rows of a gold table are stored, and the ids kept beside them that say what a row was made from.
+STORED_BY: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
+    "fact_budget_spending_by_program": (("ProjectId",), ()),
+    "dim_district_census_tract": (("_TractId",), ("_TractId",)),
+    "fact_budget_spending_by_geography": (("_AmountId",), ("_AmountId", "_TractId", "_DimensionTractId")),
+}
+
+
+def write_gold(lake: Lakehouse, name: str, frame: DataFrame) -> None:
+    """Replace the content of gold table ``name``, or create it."""
+    table, (keys, sources) = lake.gold_table(name), STORED_BY.get(name, ((), ()))
+    if tables.exists(lake.spark, table):
+        if sources and not buckets.layout(lake.spark, table).sources:
+            frame = frame.drop(*sources)
+        tables.overwrite_merge_schema(frame, table)
+    elif keys:
+        buckets.create(frame, table, keys, lake.buckets, [s for s in sources if s in frame.columns])
+    else:
+        tables.write_new(frame, table)
+
+
 def silver_to_gold(
     lake: Lakehouse,
     models: Sequence[str] = gold.CORE_MODELS,
@@ -61,7 +83,7 @@ def silver_to_gold(
         try:
             rows = Observation(f"gold_rows_{name}")
             frame = builders[name](lake).observe(rows, F.count(F.lit(1)).alias("n"))
-            tables.overwrite_merge_schema(frame, lake.gold_table(name))
+            write_gold(lake, name, frame)
             record = audit.AuditRecord(
                 audit.STAGE_GOLD, name, audit.OP_REFRESH, audit.SUCCESS, at, gold_count=int(rows.get["n"])
             )

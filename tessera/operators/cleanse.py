@@ -60,13 +60,13 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _orderable(dtype: T.DataType) -> bool:
+def orderable(dtype: T.DataType) -> bool:
     if isinstance(dtype, (T.MapType, T.VariantType)):
         return False
     if isinstance(dtype, T.ArrayType):
-        return _orderable(dtype.elementType)
+        return orderable(dtype.elementType)
     if isinstance(dtype, T.StructType):
-        return all(_orderable(f.dataType) for f in dtype.fields)
+        return all(orderable(f.dataType) for f in dtype.fields)
     return True
 
 
@@ -79,14 +79,14 @@ def keep_greatest_version(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.select(*[F.col(_quoted(k)) for k in keys]).distinct()
-    if all(_orderable(df.schema[c].dataType) for c in others):
+    if all(orderable(df.schema[c].dataType) for c in others):
         packed = F.struct(*[F.col(_quoted(c)) for c in others])
         reduced = df.groupBy(*[F.col(_quoted(k)) for k in keys]).agg(F.max(packed).alias(_VERSION))
         return reduced.select(
             *[F.col(_quoted(c)) if c in keys else F.col(f"{_VERSION}.{_quoted(c)}").alias(c) for c in df.columns]
         )
     # Columns without an ordering (maps): rank the orderable ones instead.
-    order = [F.col(_quoted(c)).desc_nulls_last() for c in others if _orderable(df.schema[c].dataType)]
+    order = [F.col(_quoted(c)).desc_nulls_last() for c in others if orderable(df.schema[c].dataType)]
     window = Window.partitionBy(*[F.col(_quoted(k)) for k in keys]).orderBy(*order)
     return (
         df.withColumn("_rank", F.row_number().over(window))

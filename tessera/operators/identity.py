@@ -11,8 +11,10 @@ is its partition's offset plus its position inside the partition, which
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import tables
@@ -45,17 +47,21 @@ def assign_identity(
 ) -> None:
     """Append rows whose natural key the table lacks, with ids after the table's largest id.
 
-    Existing rows keep their ids; repeated keys in ``new_rows`` get one id.
+    Existing rows keep their ids; repeated keys in ``new_rows`` get one id, and so does a NULL key.
     """
     spark = new_rows.sparkSession
     existing = spark.table(table)
-    fresh = new_rows.select(*[quote(k) for k in natural_key]).distinct().join(
-        existing.select(*[quote(k) for k in natural_key]), list(natural_key), "left_anti"
-    )
+    keys = [quote(k) for k in natural_key]
+
+    def same(a: str, b: str) -> Column:
+        return reduce(and_, [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys])
+
+    fresh = new_rows.select(*keys).distinct().alias("n").join(existing.select(*keys).alias("e"), same("n", "e"), "left_anti")
     start = existing.agg(F.coalesce(F.max(quote(id_column)), F.lit(0))).first()[0]
     rest = [c for c in new_rows.columns if c not in natural_key and c != id_column]
     if rest:
         from tessera.operators.cleanse import keep_greatest_version
 
-        fresh = fresh.join(keep_greatest_version(new_rows.select(*natural_key, *rest), natural_key), list(natural_key))
+        latest = keep_greatest_version(new_rows.select(*keys, *[quote(c) for c in rest]), natural_key)
+        fresh = latest.alias("n").join(fresh.alias("f"), same("n", "f"), "left_semi")
     tables.insert_columns(with_identity(fresh, id_column, int(start)), table)

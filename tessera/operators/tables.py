@@ -1,24 +1,25 @@
-"""Table operations on plain Parquet catalog tables: create, overwrite with a
-growing schema, keyed upsert, conditional update, idempotent insert and
-partitioned append.
+"""Table operations on Parquet catalog tables: create, overwrite with a growing
+schema, keyed upsert, conditional update, idempotent insert and partitioned append.
 
 Stock Spark cannot overwrite a table while the same job reads it, and Parquet
-tables have no MERGE or UPDATE.  A rewrite therefore writes the new content once,
-to a new folder beside the old one, and then points the table at it.  A load
-that fails midway leaves the table as it was, and can simply be repeated.  The
-old folder is removed if this process made it; otherwise it stays for whoever
-cleans the warehouse.  There must be a single writer per table.
+tables have no MERGE or UPDATE.  A rewrite therefore writes new content beside the
+old and then points the table at it, for the touched buckets only
+(``tessera.operators.buckets``).  A load that fails midway leaves the table as it
+was, and can simply be repeated.  There must be a single writer per table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.session import checkpoint_root, run_token
+from tessera.operators import buckets
+from tessera.session import checkpoint_root, run_token, scratch_folder
 from tessera.sources.catalog import quote
 
 STAGING_DATABASE = "tessera_staging"
@@ -32,37 +33,12 @@ class DuplicateKeys(ValueError):
     """An upsert batch holds a key more than once."""
 
 
-#: Folders of table content that this process wrote.
-_made: set[str] = set()
-
-
-def location(spark: SparkSession, name: str) -> str:
-    """The folder that holds the table's files."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[-1]["data_type"].rstrip("/")
-
-
 def replace_content(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Make ``df`` the whole content of table ``name``; ``df`` may be computed from the table.
 
     ``df`` starts with the table's columns; further ones are added to the table.
     """
-    spark = df.sparkSession
-    old = location(spark, name)
-    fresh = f"{old.rsplit('/', 1)[0]}/{name.rsplit('.', 1)[-1].strip('`')}-{run_token()}"
-    df.write.format(fmt).save(fresh)
-    _made.add(fresh)
-    added = df.schema.fields[len(spark.table(name).columns):]
-    if added:
-        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in added)
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
-    place = fresh.replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
-    spark.catalog.refreshTable(name)
-    if old in _made:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(old)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-        _made.discard(old)
+    buckets.replace(df, name, fmt=fmt)
 
 
 def exists(spark: SparkSession, name: str) -> bool:
@@ -83,7 +59,7 @@ def create_typed_table(
     columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     partitioned = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {fmt}{partitioned}")
-    _made.add(location(spark, name))
+    buckets.own(spark, name)
     return True
 
 
@@ -110,7 +86,7 @@ def drop(spark: SparkSession, name: str) -> None:
 def write_new(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Create ``name`` from ``df`` (the table must not exist)."""
     df.write.format(fmt).mode("errorifexists").saveAsTable(name)
-    _made.add(location(df.sparkSession, name))
+    buckets.own(df.sparkSession, name)
 
 
 def widen_to_table(table_schema: T.StructType, df: DataFrame) -> DataFrame:
@@ -160,13 +136,7 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeys(f"the batch holds a key of {list(keys)} more than once")
 
 
-def upsert(
-    batch: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    *,
-    observe: Iterable[tuple[Observation, Column]] = (),
-) -> int:
+def upsert(batch: DataFrame, name: str, keys: Sequence[str], *, changed_to: str | None = None) -> int:
     """Upsert ``batch`` into table ``name`` by ``keys`` and return the batch row count.
 
     Matched target rows are replaced whole (NULLs included), new keys are
@@ -175,46 +145,65 @@ def upsert(
     The batch is projected onto the target's columns and types; a batch missing a
     target column, or holding a key twice, is rejected before anything is
     written.
+
+    Only buckets with new or different rows are written.  ``changed_to`` names a new
+    folder for the keys of these rows.
     """
-    spark = batch.sparkSession
-    target_schema = spark.table(name).schema
-    missing = [f.name for f in target_schema.fields if f.name not in batch.columns]
+    spark, keys = batch.sparkSession, list(keys)
+    schema = spark.table(name).schema
+    missing = [f.name for f in schema.fields if f.name not in batch.columns]
     if missing:
         raise ValueError(f"the batch lacks target columns {missing}")
-    projected = batch.select(*[F.col(quote(f.name)).cast(f.dataType).alias(f.name) for f in target_schema.fields])
     counter = Observation("batch_rows")
-    projected = projected.observe(counter, F.count(F.lit(1)).alias("rows"))
-    for obs, metric in observe:
-        projected = projected.observe(obs, metric)
-    staged_batch = stage(projected, "batch")
-    try:
-        source = spark.table(staged_batch)
+    projected = batch.select(*[F.col(quote(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+    how = buckets.layout(spark, name)
+    with scratch_folder(spark, "upsert") as work:
+        projected.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(f"{work}/batch")
+        source = spark.read.schema(schema).parquet(f"{work}/batch")
         assert_unique_keys(source, keys)
-        target = spark.table(name)
-        kept = target.join(source.select(*[quote(k) for k in keys]), list(keys), "left_anti")
-        merged = kept.unionByName(source).select(*[quote(f.name) for f in target_schema.fields])
-        replace_content(merged, name)
-    finally:
-        drop(spark, staged_batch)
+        _different(source, buckets.read(spark, name, buckets.touched(source, how)), keys).write.parquet(f"{work}/changed")
+        changed = spark.read.schema(schema).parquet(f"{work}/changed")
+        if changed_to:
+            changed.select(*[quote(k) for k in keys]).write.parquet(changed_to)
+        touched = buckets.touched(changed, how)
+        if touched:
+            kept = buckets.read(spark, name, touched).join(changed.select(*[quote(k) for k in keys]), keys, "left_anti")
+            buckets.replace(kept.unionByName(changed).select(*[quote(f.name) for f in schema.fields]), name, touched)
     return int(counter.get["rows"])
 
 
-def merge_greatest(batch: DataFrame, name: str, keys: Sequence[str]) -> None:
+def _different(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``source`` that ``stored`` lacks; NULL equals NULL except in keys."""
+    from tessera.operators.cleanse import orderable
+
+    if not all(orderable(f.dataType) for f in source.schema.fields):
+        return source  # maps cannot be compared
+    same = [
+        F.col(f"s.{quote(c)}") == F.col(f"t.{quote(c)}") if c in keys else F.col(f"s.{quote(c)}").eqNullSafe(F.col(f"t.{quote(c)}"))
+        for c in source.columns
+    ]
+    return source.alias("s").join(stored.alias("t"), reduce(and_, same), "left_anti")
+
+
+def merge_greatest(batch: DataFrame, name: str, keys: Sequence[str], count: int = buckets.BUCKETS) -> None:
     """Merge ``batch`` into ``name`` keeping, per key, the greatest version of the other columns.
 
     The result does not depend on how rows are split into batches or on their
-    order, and merging the same batch again changes nothing.
+    order, and merging the same batch again changes nothing.  The first batch creates
+    the table in ``count`` buckets; later ones write only the buckets they touch.
     """
     from tessera.operators.cleanse import keep_greatest_version
 
     spark = batch.sparkSession
     if not exists(spark, name):
-        write_new(keep_greatest_version(batch, keys), name)
+        buckets.create(keep_greatest_version(batch, keys), name, keys, count)
         return
-    target = spark.table(name)
-    columns = target.columns
-    combined = target.unionByName(batch.select(*[quote(c) for c in columns]))
-    replace_content(keep_greatest_version(combined, keys).select(*[quote(c) for c in columns]), name)
+    columns = [quote(c) for c in spark.table(name).columns]
+    fresh = batch.select(*columns)
+    touched = buckets.touched(fresh, buckets.layout(spark, name))
+    if touched:
+        combined = buckets.read(spark, name, touched).select(*columns).unionByName(fresh)
+        buckets.replace(keep_greatest_version(combined, keys).select(*columns), name, touched)
 
 
 def update_where(spark: SparkSession, name: str, condition: Column, assignments: dict[str, Column]) -> None:

@@ -57,27 +57,35 @@ def fact_budget_spending_by_program(projects: DataFrame, pillar_categories: Data
     )
 
 
-def dim_district_census_tract(tracts: DataFrame) -> DataFrame:
-    """Census tracts with their supervisor district and a hashed district-tract key."""
+def dim_district_census_tract(tracts: DataFrame, sources: bool = False) -> DataFrame:
+    """Census tracts with their supervisor district and a hashed district-tract key.
+
+    With ``sources``, a last column ``_TractId`` names the tract that a row comes from.
+    """
     return tracts.select(
         surrogate_key(F.col("SupervisorDistrict"), F.col("GeoId")).alias("DistrictCensusTractId"),
         F.col("GeoId"),
         F.col("SupervisorDistrict").alias("District"),
         F.right(F.col("GeoId"), F.lit(6)).alias("CensusTract"),
+        *([F.col("CensusTractId").alias("_TractId")] if sources else []),
     )
 
 
 def fact_budget_spending_by_geography(
-    amounts: DataFrame, tracts: DataFrame, district_tracts: DataFrame
+    amounts: DataFrame, tracts: DataFrame, district_tracts: DataFrame, sources: bool = False
 ) -> DataFrame:
     """Allocation, expenditure and variance per census amount, keyed to the district-tract dimension.
 
     Not aggregated: an amount whose tract shares its GeoId with n dimension rows
     yields n rows; NULL or unknown tracts and NULL GeoIds drop out.
+
+    With ``sources``, for which the dimension needs its own, the last columns ``_AmountId``,
+    ``_TractId`` and ``_DimensionTractId`` name what a row comes from.
     """
-    a = amounts.select("CensusTractId", "Allocation", "Expenditure")
-    t = tracts.select("CensusTractId", "GeoId")
-    d = district_tracts.select("GeoId", "DistrictCensusTractId")
+    amount, tract, other = F.col("QuarterlyCensusAmountsId"), F.col("CensusTractId"), F.col("_TractId")
+    a = amounts.select("CensusTractId", "Allocation", "Expenditure", *([amount.alias("_AmountId")] if sources else []))
+    t = tracts.select("CensusTractId", "GeoId", *([tract.alias("_TractId")] if sources else []))
+    d = district_tracts.select("GeoId", "DistrictCensusTractId", *([other.alias("_DimensionTractId")] if sources else []))
     return (
         a.join(t, "CensusTractId", "inner")
         .join(d, "GeoId", "inner")
@@ -86,6 +94,7 @@ def fact_budget_spending_by_geography(
             "Allocation",
             "Expenditure",
             (F.col("Allocation") - F.col("Expenditure")).alias("Variance"),
+            *(["_AmountId", "_TractId", "_DimensionTractId"] if sources else []),
         )
     )
 

@@ -21,6 +21,7 @@ from tessera.functions.rules import resolve_rules_column
 from tessera.jobs.curation import MissingParameter, bronze_to_silver, curate_entity, mark_loaded, register_bronze, run_log
 from tessera.jobs.lakehouse import Lakehouse, utc_now
 from tessera.jobs.refresh import silver_to_gold
+from tessera.jobs.updates import apply_updates
 from tessera.jobs import quarantine
 from tessera.operators import hierarchy, identity, similarity, tables
 from tessera.operators.cleanse import cleansing_columns
@@ -223,6 +224,18 @@ def gold_refresh_treasury(spark: SparkSession, raw_dir: str) -> DataFrame:
     return silver_to_gold(lake, gold.TREASURY_MODELS)
 
 
+def gold_refresh_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """After a full refresh, load all updates and rebuild only the gold rows that stem from changed records."""
+    lake, _ = curated_lakehouse(spark, raw_dir)
+    silver_to_gold(lake)
+    raw = RawFolder(spark, raw_dir)
+    return apply_updates(lake, {
+        "CensusTract": raw.table("census_tract_update"),
+        "Project": raw.table("project_update"),
+        "QuarterlyCensusAmount": raw.table("quarterly_census_amount_update"),
+    })
+
+
 # ------------------------------------------------------------- control metadata
 
 def select_entities(spark: SparkSession, raw_dir: str) -> DataFrame:
