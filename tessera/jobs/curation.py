@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.jobs import audit
 from tessera.jobs.lakehouse import Lakehouse, utc_now
 from tessera.operators import buckets, tables
-from tessera.operators.cleanse import cleanse
+from tessera.operators.cleanse import cleanse, parse_type
 from tessera.sources.catalog import quote
 from tessera.sources.control import (
     LOAD_INCREMENTAL,
@@ -30,7 +30,7 @@ from tessera.sources.control import (
     mappings_of,
     select_entities,
 )
-from tessera.sources.raw import scan_recursive
+from tessera.sources.raw import scan_declared
 
 
 class MissingParameter(ValueError):
@@ -56,9 +56,10 @@ def curate_entity(
     """Load one entity; returns (operation, raw rows, curated rows, keyed)."""
     spark = lake.spark
     register_bronze(lake, entity)
-    raw = scan_recursive(spark, lake.locate(entity), entity.bronze_format)
     if mappings is None:
         mappings = collect_mappings(mappings_of(lake.entities(), lake.mappings(), entity.name))
+    declared = {m.source: parse_type(m.data_type) for m in mappings}
+    raw = scan_declared(spark, lake.locate(entity), declared, entity.bronze_format)
     raw_rows, curated_rows = Observation("raw_rows"), Observation("curated_rows")
     curated = cleanse(raw.observe(raw_rows, F.count(F.lit(1)).alias("n")), mappings, lenient=lake.lenient)
     batch = curated.frame.observe(curated_rows, F.count(F.lit(1)).alias("n"))
@@ -111,6 +112,29 @@ def mark_loaded(lake: Lakehouse, entity_name: str, at: datetime, keyed: bool = T
     tables.update_where(lake.spark, lake.entity_table, F.col("EntityName") == F.lit(entity_name), assignments)
 
 
+def settle_load_states(lake: Lakehouse) -> None:
+    """Mark every entity that the log shows as loaded since its last extraction time, in one keyed update.
+
+    The log is written after each entity, so a run that stops between two entities leaves
+    what the next one needs to set the right state for each.
+    """
+    log = lake.spark.table(lake.log_table)
+    loads = log.where((F.col("Stage") == audit.STAGE_CURATION) & (F.col("Status") == audit.SUCCESS))
+    latest = loads.groupBy("EntityName").agg(F.max("ExecutionDate").alias("_at"))
+    keyed = lake.mappings().where(F.col("IsPrimaryKey").cast("string") == "true").select("EntityId").distinct()
+    entities = lake.entities()
+    behind = entities.join(latest, "EntityName").where(
+        F.col("LastExtractionDate").isNull() | (F.col("LastExtractionDate") < F.col("_at"))
+    ).join(keyed.withColumn("_keyed", F.lit(True)), "EntityId", "left")
+    states = {
+        "LastExtractionDate": F.col("_at"),
+        "LoadType": F.when(F.col("_keyed"), F.lit(LOAD_INCREMENTAL)).otherwise(F.col("LoadType")),
+    }
+    rows = behind.select(*[states.get(c, F.col(quote(c))).alias(c) for c in entities.columns])
+    if not rows.isEmpty():
+        tables.upsert(rows, lake.entity_table, ["EntityId"])
+
+
 def bronze_to_silver(
     lake: Lakehouse, names: str | None, all_entities, *, run_time: datetime | None = None
 ) -> DataFrame:
@@ -123,26 +147,30 @@ def bronze_to_silver(
                               error="Missing Parameter"),
         ])
         raise MissingParameter("an entity name is required unless all entities are requested")
+    settle_load_states(lake)  # of a run that was stopped
     chosen = select_entities(lake.entities(), names, all_entities).orderBy("EntityId").collect()
     by_entity = mappings_by_entity(lake, [r["EntityId"] for r in chosen])
     appended: list[audit.AuditRecord] = []
-    for row in chosen:
-        entity = Entity.from_row(row)
-        try:
-            operation, raw_n, curated_n, keyed = curate_entity(lake, entity, by_entity.get(entity.entity_id, []))
-            mark_loaded(lake, entity.name, at, keyed)
+    try:
+        for row in chosen:
+            entity = Entity.from_row(row)
+            try:
+                operation, raw_n, curated_n, _ = curate_entity(lake, entity, by_entity.get(entity.entity_id, []))
+            except Exception as error:
+                failure = audit.AuditRecord(
+                    audit.STAGE_CURATION, entity.name, audit.OP_FAILED, audit.FAILED, at, error=str(error)
+                )
+                audit.append(spark, lake.log_table, [failure])
+                raise
             record = audit.AuditRecord(
                 audit.STAGE_CURATION, entity.name, operation, audit.SUCCESS, at,
                 bronze_count=raw_n, silver_count=curated_n,
             )
-        except Exception as error:
-            failure = audit.AuditRecord(
-                audit.STAGE_CURATION, entity.name, audit.OP_FAILED, audit.FAILED, at, error=str(error)
-            )
-            audit.append(spark, lake.log_table, [failure])
-            raise
-        audit.append(spark, lake.log_table, [record])
-        appended.append(record)
+            audit.append(spark, lake.log_table, [record])
+            appended.append(record)
+    finally:
+        if appended:
+            settle_load_states(lake)
     return audit.records_frame(spark, appended)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import tables
-from tessera.operators.buckets import BUCKETS
+from tessera.operators.buckets import BUCKETS, table
 from tessera.plans.silver import BronzeLocator, locate_by_file_name
 from tessera.session import run_token, use_utc
 from tessera.sources.catalog import Namespace
@@ -94,10 +94,10 @@ class Lakehouse:
 
     def silver(self, entity_name: str) -> DataFrame:
         """The written silver table of an entity."""
-        return self.spark.table(self.silver_table(self.entity(entity_name)))
+        return table(self.spark, self.silver_table(self.entity(entity_name)))
 
     def gold(self, name: str) -> DataFrame:
-        return self.spark.table(self.gold_table(name))
+        return table(self.spark, self.gold_table(name))
 
     # ----------------------------------------------------------- control set-up
     def create_control_tables(self, entity: T.StructType = ENTITY_SCHEMA, mapping: T.StructType = MAPPING_SCHEMA) -> None:

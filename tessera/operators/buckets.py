@@ -60,6 +60,12 @@ def location(spark: SparkSession, name: str) -> str:
     return rows[-1]["data_type"].rstrip("/")
 
 
+def table(spark: SparkSession, name: str) -> DataFrame:
+    """The table as it is now, also if another session (such as a stream's) has written it since this one read it."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def layout(spark: SparkSession, name: str) -> Layout:
     found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     if PROPERTY not in found:
@@ -87,7 +93,7 @@ def schema(spark: SparkSession, name: str) -> T.StructType:
 def read(spark: SparkSession, name: str, buckets: Collection[int] | None = None) -> DataFrame:
     """Rows of some buckets (by default all), with their sources."""
     if not layout(spark, name).keys:
-        return spark.table(name)
+        return table(spark, name)
     chosen = [path for b, path in folders(spark, name).items() if buckets is None or b in buckets]
     reader = spark.read.schema(schema(spark, name))
     return reader.parquet(*chosen) if chosen else spark.createDataFrame([], schema(spark, name))
@@ -113,11 +119,8 @@ def create(df: DataFrame, name: str, keys: Sequence[str], count: int, sources: S
     )
 
 
-def replace(rows: DataFrame, name: str, buckets: Iterable[int] | None = None, fmt: str = "parquet") -> None:
-    """Make ``rows`` the whole content of some buckets (by default all); they may be computed from the table.
-
-    ``rows`` hold the table's columns and sources; further ones are added to the table if all buckets are replaced.
-    """
+def prepare(rows: DataFrame, name: str, buckets: Iterable[int] | None = None, fmt: str = "parquet") -> str:
+    """Write ``rows`` as the next content of some buckets (by default all); the location to give to ``point_to``."""
     spark = rows.sparkSession
     before, how = folders(spark, name), layout(spark, name)
     gone = set(before if buckets is None else buckets)
@@ -126,10 +129,19 @@ def replace(rows: DataFrame, name: str, buckets: Iterable[int] | None = None, fm
         place = f"{old.rsplit('/', 1)[0]}/{_plain(name)}-{run_token()}"
         rows.write.format(fmt).save(place)
         _made.add(place)
-    else:
-        root = _root(location(spark, name))
-        after = {b: path for b, path in before.items() if b not in gone} | _write(rows, f"{root}/{run_token()}", how)
-        place = _pattern(root, after)
+        return place
+    root = _root(location(spark, name))
+    after = {b: path for b, path in before.items() if b not in gone} | _write(rows, f"{root}/{run_token()}", how)
+    return _pattern(root, after)
+
+
+def replace(rows: DataFrame, name: str, buckets: Iterable[int] | None = None, fmt: str = "parquet") -> None:
+    """Make ``rows`` the whole content of some buckets (by default all); they may be computed from the table.
+
+    ``rows`` hold the table's columns and sources; further ones are added to the table if all buckets are replaced.
+    """
+    spark = rows.sparkSession
+    place = prepare(rows, name, buckets, fmt)
     known = set(schema(spark, name).names)
     added = [f for f in rows.schema.fields if f.name not in known]
     if added:

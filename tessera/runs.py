@@ -211,6 +211,21 @@ def curate_reject_empty_request(spark: SparkSession, raw_dir: str) -> DataFrame:
     raise AssertionError("a blank request must be refused")
 
 
+def curated_counts(lake: Lakehouse) -> DataFrame:
+    """Curate every available entity that has a raw folder: raw rows, silver rows, and NULL values in the silver table."""
+    placed = control.available(lake.entities()).where(F.col("BronzePath").isNotNull())
+    log = bronze_to_silver(lake, ",".join(r["EntityName"] for r in placed.collect()), "no")
+    frames = []
+    for row in log.collect():
+        table = lake.silver(row["EntityName"])
+        nulls = F.coalesce(F.sum(sum((F.col(f"`{c}`").isNull().cast("bigint") for c in table.columns), F.lit(0))), F.lit(0))
+        frames.append(table.agg(nulls.cast("bigint").alias("null_values")).select(
+            F.lit(row["EntityName"]).alias("EntityName"), F.lit(row["BronzeCount"]).cast("bigint").alias("BronzeCount"),
+            F.lit(row["SilverCount"]).cast("bigint").alias("SilverCount"), "null_values",
+        ))
+    return union_all(frames)
+
+
 def gold_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curate, then rebuild the four core gold tables; their audit rows."""
     lake, _ = curated_lakehouse(spark, raw_dir)

@@ -38,13 +38,20 @@ def file_stream(
     return reader.load(source_dir)
 
 
-def _batch_logged(spark: SparkSession, log_table: str, entity: str, operation: str) -> bool:
-    log = spark.table(log_table)
-    return bool(
-        log.where((F.col("Stage") == STAGE_STREAM) & (F.col("EntityName") == entity) & (F.col("Operation") == operation))
-        .limit(1)
-        .take(1)
+def log_batch(spark: SparkSession, log_table: str, entity: str, batch_id: int, **counts: int) -> None:
+    """Append the audit row of a micro-batch, unless it was logged before the batch was repeated.
+
+    The row names the stream, since a stream with a new checkpoint numbers its batches from 0 again.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    operation = f"Micro-batch {batch_id} of stream {stream}"
+    logged = spark.table(log_table).where(
+        (F.col("Stage") == STAGE_STREAM) & (F.col("EntityName") == entity) & (F.col("Operation") == operation)
     )
+    if logged.isEmpty():
+        audit.append(spark, log_table, [
+            audit.AuditRecord(STAGE_STREAM, entity, operation, audit.SUCCESS, utc_now(), **counts),
+        ])
 
 
 def curate_stream(
@@ -81,12 +88,10 @@ def curate_stream(
         finally:
             tables.drop(batch.sparkSession, staged)
         if log_table:
-            operation = f"Micro-batch {batch_id}"
-            if not _batch_logged(batch.sparkSession, log_table, entity, operation):
-                audit.append(batch.sparkSession, log_table, [
-                    audit.AuditRecord(STAGE_STREAM, entity, operation, audit.SUCCESS, utc_now(),
-                                      bronze_count=int(raw_n.get["n"]), silver_count=int(curated_n.get["n"])),
-                ])
+            log_batch(
+                batch.sparkSession, log_table, entity, batch_id,
+                bronze_count=int(raw_n.get["n"]), silver_count=int(curated_n.get["n"]),
+            )
 
     stream = file_stream(spark, source_dir, raw_schema, files_per_batch=files_per_batch)
     return (

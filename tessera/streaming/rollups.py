@@ -6,15 +6,17 @@ micro-batch is applied in ``foreachBatch`` against two tables:
 
 * ``state``: the current (greatest) version of every key;
 * ``totals``: per group, the summed measures, the number of non-NULL values
-  behind each sum (a sum over no values is NULL), and the id of the last
-  micro-batch applied.
+  behind each sum (a sum over no values is NULL), and the location of the state
+  that they belong to.
 
 For a micro-batch, the versions that beat the stored ones are found with one
 join on the key; their old contributions are withdrawn and the new ones added
 as signed deltas, aggregated per group (map-side first), and folded into the
-totals.  The totals are written before the state, and a micro-batch whose id is
-already recorded in the totals only redoes the (idempotent) state merge, so a
-replay after a failure never counts a row twice.
+totals.  The next state is written first but not yet put in place, then the totals
+that name it, and then the state table is pointed to it.  A run that starts after a
+stop in between does that last step first.  So totals and state always belong
+together, and rows that arrive again, in a repeated micro-batch or through a stream
+with a new checkpoint, beat nothing and change nothing.
 """
 
 from __future__ import annotations
@@ -26,11 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators import tables
+from tessera.operators import buckets, tables
 from tessera.operators.cleanse import keep_greatest_version
 from tessera.sources.catalog import quote
 
-_LAST = "_last_batch"
+_STATE = "_state"
 
 
 @dataclass
@@ -57,46 +59,45 @@ class KeyedRollup:
             cols.append(F.when(F.col(quote(m)).isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias(f"_n_{m}"))
         return c.select(*cols)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of versions into state and totals (replay-safe)."""
+    def apply(self, batch: DataFrame) -> None:
+        """Fold one micro-batch of versions into state and totals."""
         spark = batch.sparkSession
+        self._finish_last(spark)
         versions = keep_greatest_version(batch, self.keys)
+        if not tables.exists(spark, self.state_table):
+            buckets.create(versions.where("false"), self.state_table, self.keys, buckets.BUCKETS)
         staged = tables.stage(versions, "rollup_batch")
         try:
             fresh = spark.table(staged)
-            if not self._applied(spark, batch_id):
-                self._fold(spark, fresh, batch_id)
-            tables.merge_greatest(fresh, self.state_table, self.keys)
+            touched = buckets.touched(fresh, buckets.layout(spark, self.state_table))
+            stored = buckets.read(spark, self.state_table, touched).select(*[quote(c) for c in fresh.columns])
+            place = buckets.prepare(keep_greatest_version(stored.unionByName(fresh), self.keys), self.state_table, touched)
+            self._fold(spark, fresh, stored, place)
+            buckets.point_to(spark, self.state_table, place)
         finally:
             tables.drop(spark, staged)
 
-    def _applied(self, spark: SparkSession, batch_id: int) -> bool:
-        if not tables.exists(spark, self.totals_table):
-            return False
-        done = spark.table(self.totals_table).agg(F.max(_LAST)).first()[0]
-        return done is not None and done >= batch_id
+    def _finish_last(self, spark: SparkSession) -> None:
+        """Put the state in place that the totals belong to, if a run stopped before it did."""
+        if tables.exists(spark, self.totals_table):
+            row = spark.table(self.totals_table).select(_STATE).first()
+            if row and row[0] != buckets.location(spark, self.state_table):
+                buckets.point_to(spark, self.state_table, row[0])
 
-    def _fold(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
+    def _fold(self, spark: SparkSession, fresh: DataFrame, stored: DataFrame, place: str) -> None:
         others = [c for c in fresh.columns if c not in self.keys]
-        if tables.exists(spark, self.state_table):
-            stored = spark.table(self.state_table).select(
-                *[quote(k) for k in self.keys], F.struct(*[quote(c) for c in others]).alias("_old")
-            )
-            cmp = fresh.select("*", F.struct(*[quote(c) for c in others]).alias("_new")).join(
-                stored, list(self.keys), "left"
-            )
-            winners = cmp.where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
-            added = winners.select(*[quote(k) for k in self.keys], "_new.*")
-            withdrawn = winners.where(F.col("_old").isNotNull()).select(*[quote(k) for k in self.keys], "_old.*")
-            deltas = self._deltas(added, 1).unionByName(self._deltas(withdrawn, -1))
-        else:
-            deltas = self._deltas(fresh, 1)
+        old = stored.select(*[quote(k) for k in self.keys], F.struct(*[quote(c) for c in others]).alias("_old"))
+        cmp = fresh.select("*", F.struct(*[quote(c) for c in others]).alias("_new")).join(old, list(self.keys), "left")
+        winners = cmp.where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+        added = winners.select(*[quote(k) for k in self.keys], "_new.*")
+        withdrawn = winners.where(F.col("_old").isNotNull()).select(*[quote(k) for k in self.keys], "_old.*")
+        deltas = self._deltas(added, 1).unionByName(self._deltas(withdrawn, -1))
         sums = [F.sum("_rows").alias("_rows")]
         for m in self.measures:
             sums += [F.sum(m).alias(m), F.sum(f"_n_{m}").alias(f"_n_{m}")]
         per_group = deltas.groupBy(*[quote(g) for g in self.group]).agg(*sums)
         if tables.exists(spark, self.totals_table):
-            old = spark.table(self.totals_table).drop(_LAST)
+            old = spark.table(self.totals_table).drop(_STATE)
             cond = None
             for g in self.group:
                 c = old[quote(g)].eqNullSafe(per_group[quote(g)])
@@ -110,12 +111,12 @@ class KeyedRollup:
             merged = joined.select(*cols)
         else:
             merged = per_group
-        merged = merged.withColumn(_LAST, F.lit(batch_id).cast("bigint"))
+        merged = merged.withColumn(_STATE, F.lit(place))
         tables.overwrite_merge_schema(merged, self.totals_table)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Totals per group with rows, each sum NULL when no non-NULL value is behind it."""
-        t = spark.table(self.totals_table).where(F.col("_rows") > 0)
+        t = buckets.table(spark, self.totals_table).where(F.col("_rows") > 0)
         cols: list[Column] = [F.col(quote(g)) for g in self.group] + [F.col("_rows").alias("rows")]
         for m in self.measures:
             cols.append(F.when(F.col(f"_n_{m}") > 0, F.col(quote(m))).alias(m))
@@ -131,7 +132,7 @@ def run_rollup(
     ``prepare`` turns a raw micro-batch into keyed versions (cleansing).
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
-        rollup.apply(prepare(batch), batch_id)
+        rollup.apply(prepare(batch))
 
     return (
         stream.writeStream.foreachBatch(fold)
