@@ -51,6 +51,8 @@ CLASSES = 128
 #: Turns in which nodes are compared with leaders, and leaders per node and turn, before the remaining pairs are formed.
 TURNS = 3
 LEADERS = 4
+#: N-grams of a set by which pairs are recognized that were made before.
+FIRST = 16
 
 
 @dataclass(frozen=True)
@@ -321,14 +323,21 @@ def _open_pairs(postings: DataFrame, members: DataFrame, join: Join) -> DataFram
     Every n-gram that only one of two sets holds turns one class from odd to even or back.
     So the sets differ in at least as many n-grams as there are classes that are odd in one of them
     only, and texts that merely share a passage are told apart before they make a pair.
+
+    A pair is made at its first common n-gram only.  To know it, postings carry the node's first
+    ``FIRST`` n-grams; a pair with nothing in common there is made at each n-gram it shares.
     """
     odd = members.where(F.col("node").isNotNull()).dropDuplicates(["node"]).select("node", "odd")
-    postings = postings.join(odd, "node")
+    grams = F.array_sort(F.collect_list(F.struct("position", "gram")))["gram"]
+    firsts = postings.where(F.col("position") < FIRST).groupBy("node").agg(grams.alias("firsts"))
+    postings = postings.join(odd, "node").join(firsts, "node", "left")
     across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
     differ = reduce(add, [F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(CLASSES // 64)])
     close = (100 + join.percent) * differ <= (100 - join.percent) * (F.col("x.size") + F.col("y.size")).cast("bigint")
+    common = F.array_intersect("x.firsts", "y.firsts")
+    once = F.coalesce(F.get(common, F.lit(0)) == F.col("x.gram"), F.lit(True))
     a, b = F.col("x.node"), F.col("y.node")
-    return postings.alias("x").join(postings.alias("y"), across & close & _may_link("x", "y", join)).select(
+    return postings.alias("x").join(postings.alias("y"), across & close & _may_link("x", "y", join) & once).select(
         F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
     ).distinct()
 

@@ -143,7 +143,9 @@ def test_exact_copies_compare_texts_with_those_of_earlier_runs(documents, tmp_pa
     assert {r.doc_id: (r.keep_id, r.group_size) for r in rows} == want
 
 
-def test_near_copies_match_brute_force(documents):
+@pytest.mark.parametrize("leaders", [near_copies.LEADERS, 0])  # without leaders, all pairs are left to the last turn
+def test_near_copies_match_brute_force(documents, monkeypatch, leaders):
+    monkeypatch.setattr(near_copies, "LEADERS", leaders)
     pick, texts = random.Random(4), list(ODD)
     for group in range(6):
         words = prose(60, group).split()
