@@ -114,9 +114,8 @@ def create(df: DataFrame, name: str, keys: Sequence[str], count: int, sources: S
     root = f"{_database_folder(spark, name)}/{_plain(name)}-{run_token()}"
     # The rows come first: if they fail, there is no table.
     fresh = _write(df.select(*[quote(f.name) for f in visible], *[quote(c) for c in sources]), f"{root}/{run_token()}", Layout(tuple(keys), count, hidden))
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{_escaped(_pattern(root, fresh))}' TBLPROPERTIES ('{PROPERTY}' = '{how}')"
-    )
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet TBLPROPERTIES ('{PROPERTY}' = '{how}')")
+    point_to(spark, name, _pattern(root, fresh))
 
 
 def prepare(rows: DataFrame, name: str, buckets: Iterable[int] | None = None, fmt: str = "parquet") -> str:
