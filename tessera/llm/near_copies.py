@@ -48,6 +48,8 @@ _PART = 1 << 17
 #: N-grams with at least so many documents are split.
 HOT = 20_000
 CLASSES = 128
+#: Classes of which only the parity is kept, one bit each.  The more, the longer the texts that they tell apart.
+PARITIES = 1024
 #: Turns in which nodes are compared with leaders, and leaders per node and turn, before the remaining pairs are formed.
 TURNS = 3
 LEADERS = 4
@@ -106,13 +108,13 @@ def _count(rows: DataFrame, values: Callable[[pa.RecordBatch], Iterable[np.ndarr
     return total.ravel()
 
 
-def _classes(grams: np.ndarray) -> np.ndarray:
-    return np.bincount((grams % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+def _classes(grams: np.ndarray, classes: int = CLASSES) -> np.ndarray:
+    return np.bincount((grams % np.uint64(classes)).astype(np.int64), minlength=classes)
 
 
-def _odd(counts: np.ndarray) -> list[int]:
-    """Which classes have an odd count, as bits of whole numbers."""
-    return np.packbits((counts & 1).astype(bool)).view(np.int64).tolist()
+def _odd(grams: np.ndarray) -> list[int]:
+    """Which of ``PARITIES`` classes have an odd count, as bits of whole numbers."""
+    return np.packbits((_classes(grams, PARITIES) & 1).astype(bool)).view(np.int64).tolist()
 
 
 def _members(docs: DataFrame, join: Join) -> DataFrame:
@@ -125,7 +127,7 @@ def _members(docs: DataFrame, join: Join) -> DataFrame:
                 "doc_id": batch["doc_id"], "size": pa.array(map(len, sets), pa.int32()),
                 "node": pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
                 "classes": pa.array([np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts], pa.binary()),
-                "odd": pa.array(map(_odd, counts), pa.list_(pa.int64())),
+                "odd": pa.array(map(_odd, sets), pa.list_(pa.int64())),
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -324,15 +326,15 @@ def _open_pairs(postings: DataFrame, members: DataFrame, join: Join) -> DataFram
     So the sets differ in at least as many n-grams as there are classes that are odd in one of them
     only, and texts that merely share a passage are told apart before they make a pair.
 
-    A pair is made at its first common n-gram only.  To know it, postings carry the node's first
-    ``FIRST`` n-grams; a pair with nothing in common there is made at each n-gram it shares.
+    A pair is made at its first common n-gram only.  To know it, postings carry the first
+    ``FIRST`` of the node's n-grams that are still open; a pair with nothing in common there is made at each n-gram it shares.
     """
     odd = members.where(F.col("node").isNotNull()).dropDuplicates(["node"]).select("node", "odd")
-    grams = F.array_sort(F.collect_list(F.struct("position", "gram")))["gram"]
-    firsts = postings.where(F.col("position") < FIRST).groupBy("node").agg(grams.alias("firsts"))
-    postings = postings.join(odd, "node").join(firsts, "node", "left")
+    grams = F.slice(F.array_sort(F.collect_list(F.struct("position", "gram"))), 1, FIRST)["gram"]
+    firsts = postings.groupBy("node").agg(grams.alias("firsts"))
+    postings = postings.join(odd, "node").join(firsts, "node")
     across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
-    differ = reduce(add, [F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(CLASSES // 64)])
+    differ = reduce(add, [F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(PARITIES // 64)])
     close = (100 + join.percent) * differ <= (100 - join.percent) * (F.col("x.size") + F.col("y.size")).cast("bigint")
     common = F.array_intersect("x.firsts", "y.firsts")
     once = F.coalesce(F.get(common, F.lit(0)) == F.col("x.gram"), F.lit(True))
