@@ -12,7 +12,9 @@ What a small site shows too rarely to count is told by its element or class
 (``nav``, ``footer``, ``class="comments"`` ...).  A class is a weaker sign, as layouts
 are named for their parts too (``class="content has-sidebar"``): it says nothing of an
 ``article`` or ``main`` inside, nor of an element with more than half of the page's
-text.  Of what remains, the blocks in
+text.  Inside an article only a whole name counts (``class="comments"``, not
+``class="menu-review"``), and never that of a paragraph or another element of running
+text.  Blocks marked as not shown (``hidden``, ``display:none``) go too.  Of what remains, the blocks in
 ``article`` or ``main`` are the main text, or all of them where a page has
 neither.  Paragraphs, headings, list items and the article itself are never
 taken for templates: texts may repeat a passage rightly.
@@ -62,6 +64,17 @@ FRAME_CLASS = re.compile(
     r"|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Whole names of frames that stand inside articles.  A longer name, such as ``share-price``, may be the article's own matter.
+INNER_CLASS = re.compile(
+    r"(?:^|\s)(?:(?:article|page|post|reader|site|user)[_-])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|nav|navigation|newsletter|notice|popup"
+    r"|promo|related|share|sharing|sidebar|social|sponsored|subscribe)"
+    r"(?:[_-](?:area|bar|block|box|buttons?|container|form|icons?|links?|list|section|slot|thread|unit|widget|wrapper))?(?:$|\s)",
+    re.IGNORECASE,
+)
+_QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+_UNSEEN = re.compile(r"(?:^|\s)hidden(?:[\s=/>]|$)", re.IGNORECASE)
+_NO_DISPLAY = re.compile(r"\bstyle\s*=\s*[\"']?[^\"'>]*\bdisplay\s*:\s*none", re.IGNORECASE)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?:>|\Z)|[^>]*+(?:>|\Z))"
@@ -98,6 +111,12 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(text.split())) - (1 << 63)
 
 
+def _unseen(attributes: str) -> bool:
+    """Whether an element is marked as not shown."""
+    lower = attributes.lower()
+    return "hidden" in lower and bool(_UNSEEN.search(_QUOTED.sub("", lower))) or "display" in lower and bool(_NO_DISPLAY.search(lower))
+
+
 def parse(source: str) -> Page:
     """Cut a page into blocks."""
     page, open_, text, at = Page(), [], [], 0
@@ -163,10 +182,14 @@ def parse(source: str) -> Page:
                 page.hashes.append(0)
             main = tag in ("article", "main")
             inside = main or any(e.main for e in open_)
-            frame = tag in FRAME or tag == "header" and not inside
+            frame = tag in FRAME or tag == "header" and not inside or _unseen(token["attributes"])
             number = None
-            # An article named as a frame, such as a reader's comment, does not stand out from the frame around it.
-            if tag not in ("html", "body") and FRAME_CLASS.search(names) and (not main or any(e.named is not None for e in open_)):
+            if inside and not main:
+                telling = tag not in PROSE and INNER_CLASS.search(names)
+            else:
+                # An article named as a frame, such as a reader's comment, does not stand out from the frame around it.
+                telling = FRAME_CLASS.search(names) and (not main or any(e.named is not None for e in open_))
+            if telling and tag not in ("html", "body"):
                 number = len(sizes)
                 sizes.append(0)
             open_.append(_Element(tag, token.start(), container, frame, main, number))

@@ -270,11 +270,22 @@ def test_templates_of_a_section_are_found_on_a_large_host(spark):
     assert {r.page_id: r.text for r in rows} == {i: f"Text {i}" for i in range(2100)}
 
 
+def test_counting_alone_removes_a_frame_without_telling_names(spark):
+    top, side, end = '<div class="a1"><p>Home<p>News</div>', '<section id="b2"><ul><li>Latest</ul></section>', "<div><span>All rights</span></div>"
+    pages = [(i, "https://site.example/p", f'{top}<div class="c3"><h1>Title {i}</h1><p>Text {i}</div>{side}{end}') for i in range(12)]
+    pages += [(90, "https://other.example/p", f"{top}<p>Alone")]
+    rows = page_text.extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {**{i: f"Title {i} Text {i}" for i in range(12)}, 90: "Home News Alone"}
+
+
 @pytest.mark.parametrize(("source", "want"), [
     ('<div class="content has-sidebar"><p>Ad<article><p>Long text</article></div><p>Much more text beside the article</p>', ["Long text"]),
     ('<h1>T</h1><div class="content has-sidebar"><p>Long text<div class="share">Send</div></div>', ["T", "Long text"]),
     ('<article>Long text</article><div class="comments"><article class="comment">Nice</article></div>', ["Long text"]),
     ('<article class="notice">Long text<div class="related">More</div></article>', ["Long text"]),
+    ('<article><p>Long text<p class="share-price">It rose to 5<div class="menu-review">Soup</div></article>', ["Long text", "It rose to 5", "Soup"]),
+    ('<article>Long text<div class="post-comments"><p>Nice</div><div class="ad box">Buy</div></article>', ["Long text"]),
+    ('<article>Long text<div hidden>Gone</div><p style="display: none">Gone</p><p title="a hidden word">Seen</article>', ["Long text", "Seen"]),
 ])
 def test_layouts_named_for_their_parts_keep_their_text(source, want):
     page = page_text.parse(source)
