@@ -19,6 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
+
 # Accuracy of the quantile summary: rank error at most 1/QUANTILE_ACCURACY of the group.
 QUANTILE_ACCURACY = 10_000
 # A sketch has 2 ** SKETCH_BITS registers.
@@ -27,6 +29,8 @@ SKETCH_BITS = 14
 HEAVY_SHARE = 0.015
 # Buckets of the radix select that draws the stratified sample.
 SAMPLE_BUCKETS = 4096
+# Strata whose cut-offs are sent to every task, so that the rows themselves are not shuffled.
+MOST_BROADCAST = 100_000
 
 
 def approx_distinct_projects_per_tract(amounts: DataFrame, reports: DataFrame) -> DataFrame:
@@ -101,6 +105,9 @@ def stratified_sample(
             (F.col("_want") - (F.col("_upto") - F.col("_n"))).alias("_need"),
         )
     )
+    cut = checkpointed(cut)
+    if cut.count() <= MOST_BROADCAST:  # otherwise Spark shuffles both sides by stratum
+        cut = F.broadcast(cut)
     joined = hashed.join(cut, hashed[stratum].eqNullSafe(cut["_s"]), "inner")
     below = joined.where(F.col("_b") < F.col("_cut"))
     edge = joined.where(F.col("_b") == F.col("_cut"))
