@@ -20,6 +20,8 @@ OP_REFRESH = "Data Refresh"
 OP_CREATED = "Delta Table Created"
 OP_OVERWRITE = "Full Load Overwrite"
 OP_MERGE = "Incremental Merge"
+OP_DELETE = "Source Delete"
+OP_RESTORE = "Restore"
 
 
 @dataclass(frozen=True)

@@ -23,13 +23,12 @@ from tessera.jobs import audit
 from tessera.jobs.lakehouse import Lakehouse, utc_now
 from tessera.jobs.refresh import STORED_BY
 from tessera.operators import buckets, tables
-from tessera.operators.cleanse import cleansing_columns, key_columns
+from tessera.operators.cleanse import key_columns, latest_updates
 from tessera.plans import gold
 from tessera.session import scratch_folder
 from tessera.sources.catalog import quote
 from tessera.sources.control import collect_mappings, mappings_of
 
-UPDATE_ID = "UpdateId"
 #: The amounts that are added up in each fact.
 TOTALS = {"fact_budget_spending_by_program": "BudgetAllocation", "fact_budget_spending_by_geography": "Allocation"}
 RESULT_SCHEMA = "EntityName string, removed_rows bigint, inserted_rows bigint, GoldCount bigint, total_allocation decimal(23,2)"
@@ -38,11 +37,7 @@ RESULT_SCHEMA = "EntityName string, removed_rows bigint, inserted_rows bigint, G
 def latest_versions(lake: Lakehouse, entity: str, updates: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
     """Per id, the update with the greatest ``UpdateId``, cleansed like a raw row; and the id's columns."""
     mappings = collect_mappings(mappings_of(lake.entities(), lake.mappings(), entity))
-    keys = key_columns(mappings)
-    rows = updates.select(UPDATE_ID, *cleansing_columns(updates.schema, mappings, lenient=lake.lenient))
-    values = F.struct(*[quote(c) for c in rows.columns if c not in (UPDATE_ID, *keys)])
-    latest = rows.groupBy(*[quote(k) for k in keys]).agg(F.max_by(values, UPDATE_ID).alias("_values"))
-    return latest.select(*[quote(k) for k in keys], "_values.*"), keys
+    return latest_updates(updates, mappings, lenient=lake.lenient), key_columns(mappings)
 
 
 def with_changed(rows: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:

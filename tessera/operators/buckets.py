@@ -32,6 +32,8 @@ BUCKET = "_bucket"
 #: Buckets of a new table.  A bucket should hold about a gigabyte, so tables that will be large need more.
 BUCKETS = 16
 PROPERTY = "tessera.buckets"
+#: Properties that keep earlier contents of a table (``tessera.operators.versions``).
+VERSION, LAST_VERSION = "tessera.version.", "tessera.last_version"
 #: Seconds for which replaced folders stay, so that queries reading them can finish.
 KEEP_SECONDS = 600
 #: Folders that this process made and has replaced since, with the time.
@@ -66,8 +68,12 @@ def table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
 def layout(spark: SparkSession, name: str) -> Layout:
-    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    found = properties(spark, name)
     if PROPERTY not in found:
         return Layout()
     stored = json.loads(found[PROPERTY])
@@ -76,7 +82,11 @@ def layout(spark: SparkSession, name: str) -> Layout:
 
 def folders(spark: SparkSession, name: str) -> dict[int, str]:
     """The folder of each bucket that has rows."""
-    place = location(spark, name)
+    return folders_at(location(spark, name))
+
+
+def folders_at(place: str) -> dict[int, str]:
+    """The bucket folders that a location names."""
     pattern = re.fullmatch(r"(.*)/\{(.*)\}", place)
     if not pattern:
         return {} if place.endswith("/empty") else {0: place}
@@ -84,6 +94,17 @@ def folders(spark: SparkSession, name: str) -> dict[int, str]:
     return {int(folder.rsplit("=", 1)[-1]): f"{root}/{folder}" for folder in names.split(",") if folder}
 
 
+def noted(spark: SparkSession, name: str) -> dict[int, dict[str, str]]:
+    """The versions that are kept: the operation that made each, and its place."""
+    found = properties(spark, name)
+    return {int(k.removeprefix(VERSION)): json.loads(v) for k, v in found.items() if k.startswith(VERSION)}
+
+
+def held_folders(spark: SparkSession, name: str) -> set[str]:
+    """Folders that kept versions use."""
+    return {path for entry in noted(spark, name).values() for path in folders_at(entry["place"]).values()}
+
+
 def schema(spark: SparkSession, name: str) -> T.StructType:
     """The table's columns, then its sources."""
     sources = layout(spark, name).sources
@@ -182,10 +203,15 @@ def point_to(spark: SparkSession, name: str, place: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{_escaped(place)}'")
     spark.catalog.refreshTable(name)
     after = set(folders(spark, name).values())
-    for path in (before - after) & _made:
-        _replaced[path] = time.monotonic()
     for path in after:
         _replaced.pop(path, None)
+    retire(spark, before - after - held_folders(spark, name))
+
+
+def retire(spark: SparkSession, unused: set[str]) -> None:
+    """Let folders that nothing uses any more age from now; delete those that have aged long enough."""
+    for path in unused & _made:
+        _replaced[path] = time.monotonic()
     clear_replaced(spark)
 
 
@@ -200,7 +226,7 @@ def clear_replaced(spark: SparkSession, keep_seconds: float | None = None) -> No
 
 def unused_folders(spark: SparkSession, name: str) -> list[str]:
     """Folders beside the table's buckets that it no longer uses, whoever made them: an operator may delete old ones."""
-    root, used = _root(location(spark, name)), set(folders(spark, name).values())
+    root, used = _root(location(spark, name)), set(folders(spark, name).values()) | held_folders(spark, name)
     found = [str(s.getPath()) for s in _files(spark, root).globStatus(_path(spark, f"{root}/*/{BUCKET}=*"))]
     plain = {re.sub("^file:/*", "/", path) for path in used}
     return sorted(path for path in found if re.sub("^file:/*", "/", path) not in plain)

@@ -24,6 +24,8 @@ from tessera.functions.rules import apply_rules
 from tessera.sources.control import ColumnMapping
 
 _VERSION = "_version"
+#: Orders the updates of a record.
+UPDATE_ID = "UpdateId"
 
 
 @dataclass(frozen=True)
@@ -114,3 +116,12 @@ def cleanse(
     if keys:
         projected = keep_greatest_version(projected, keys)
     return Curated(projected, keys)
+
+
+def latest_updates(updates: DataFrame, mappings: Sequence[ColumnMapping], *, lenient: bool = False) -> DataFrame:
+    """Per key, the update with the greatest ``UpdateId``, cleansed like a raw row and without that id."""
+    keys = key_columns(mappings)
+    rows = updates.select(UPDATE_ID, *cleansing_columns(updates.schema, mappings, lenient=lenient))
+    values = F.struct(*[F.col(_quoted(c)) for c in rows.columns if c not in (UPDATE_ID, *keys)])
+    latest = rows.groupBy(*[_quoted(k) for k in keys]).agg(F.max_by(values, UPDATE_ID).alias(_VERSION))
+    return latest.select(*[_quoted(k) for k in keys], f"{_VERSION}.*")

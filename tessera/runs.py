@@ -22,10 +22,10 @@ from tessera.jobs.curation import MissingParameter, bronze_to_silver, curate_ent
 from tessera.jobs.lakehouse import Lakehouse, utc_now
 from tessera.jobs.refresh import silver_to_gold
 from tessera.jobs.updates import apply_updates
-from tessera.jobs import quarantine
+from tessera.jobs import locations, onboarding, quarantine
 from tessera.operators import hierarchy, identity, similarity, tables
-from tessera.operators.cleanse import cleansing_columns
-from tessera.plans import estimates, follow_up, gold, quality, reports, views
+from tessera.operators.cleanse import cleansing_columns, latest_updates
+from tessera.plans import estimates, follow_up, gold, quality, reports, revisions, views
 from tessera.plans.silver import RawLayer
 from tessera.session import use_utc
 from tessera.sources import control
@@ -251,6 +251,21 @@ def gold_refresh_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
     })
 
 
+def onboard_new_feeds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Describe the three tables of updates, which no entity covers, in the control tables and curate them."""
+    return onboarding.onboard(
+        loaded_lakehouse(spark, raw_dir), ["census_tract_update", "project_update", "quarterly_census_amount_update"]
+    )
+
+
+def spend_by_service_location(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load amounts and then their updates by service location; what each location has received."""
+    lake, lay = loaded_lakehouse(spark, raw_dir), layer(spark, raw_dir)
+    locations.load_amounts(lake, lay.silver("QuarterlyCensusAmount"), 1)
+    locations.load_amounts(lake, latest(lay, "QuarterlyCensusAmount", "quarterly_census_amount_update"), 2)
+    return locations.spending(lake)
+
+
 # ------------------------------------------------------------- control metadata
 
 def select_entities(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -452,6 +467,29 @@ def missing_quarterly_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     return follow_up.missing_quarterly_reports(lay.silver("Project"), lay.silver("QuarterlyReport"))
 
 
+def latest(lay: RawLayer, entity: str, table: str) -> DataFrame:
+    """The last update of each record of ``entity`` in raw table ``table``, cleansed."""
+    return latest_updates(lay.raw(table), collect_mappings(control.mappings_of(lay.entities, lay.mappings, entity)))
+
+
+def double_reported_spending(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Money that a program reported twice in a quarter, after all updates."""
+    lay = layer(spark, raw_dir)
+    amounts = revisions.current_versions(
+        lay.silver("QuarterlyCensusAmount"), latest(lay, "QuarterlyCensusAmount", "quarterly_census_amount_update"),
+        ["QuarterlyCensusAmountsId"],
+    )
+    return revisions.double_reported_spending(amounts, lay.silver("QuarterlyReport"))
+
+
+def redistricting_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How redrawn districts move tracts, residents and program money."""
+    lay = layer(spark, raw_dir)
+    return revisions.redistricting_impact(
+        lay.silver("CensusTract"), latest(lay, "CensusTract", "census_tract_update"), lay.silver("QuarterlyCensusAmount")
+    )
+
+
 # --------------------------------------------------------------------- estimates
 
 def approx_distinct_projects_per_tract(spark: SparkSession, raw_dir: str) -> DataFrame:

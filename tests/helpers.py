@@ -13,7 +13,8 @@ import duckdb
 RAW_TABLES = (
     "entity", "entity_schema", "project", "project_summary", "spending_group", "spending_category",
     "department", "expenditure_category", "expenditure_category_group", "census_tract",
-    "quarterly_report", "quarterly_census_amount", "project_update",
+    "quarterly_report", "quarterly_census_amount", "project_update", "census_tract_update",
+    "quarterly_census_amount_update",
 )
 
 
