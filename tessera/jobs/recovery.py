@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.jobs import audit
 from tessera.jobs.curation import write_silver
 from tessera.jobs.lakehouse import Lakehouse, utc_now
-from tessera.operators import versions
+from tessera.operators import buckets, versions
 
 
 def load_version(lake: Lakehouse, entity_name: str, batch: DataFrame, keys) -> int:
@@ -33,13 +33,23 @@ def _log(lake: Lakehouse, entity_name: str, operation: str, rows: int) -> None:
 
 
 def version_report(lake: Lakehouse, entity_name: str, keys, total: str) -> DataFrame:
-    """Each version that is kept: what made it, its rows against the version before, and the sum of column ``total``."""
+    """Each version that is kept: what made it, its rows against the version before, and the sum of column ``total``.
+
+    A restored version has the files of an earlier one, so a step back is the reverse of the step there.
+    """
     spark, name = lake.spark, lake.silver_table(lake.entity(entity_name))
-    before, rows = None, []
+    places = {number: entry["place"] for number, entry in buckets.noted(spark, name).items()}
+    before, last, rows, steps = None, None, [], {}
     for number, operation in versions.known(spark, name).items():
         after = versions.read(spark, name, number)
         amount = after.agg(F.sum(total).cast("decimal(23,2)")).first()[0]
-        rows.append((number, operation, *versions.differences(before, after, keys).first(), amount))
-        before = after
+        step = (last, places[number])
+        if step[::-1] in steps:
+            there, added, removed, changed = steps[step[::-1]]
+            steps[step] = (there - added + removed, removed, added, changed)
+        else:
+            steps[step] = tuple(versions.differences(before, after, keys).first())
+        rows.append((number, operation, *steps[step], amount))
+        before, last = after, places[number]
     counts = ", ".join(f"{c} bigint" for c in versions.COUNTS)
     return spark.createDataFrame(rows, f"version int, operation string, {counts}, total_{total.lower()} decimal(23,2)")

@@ -45,6 +45,14 @@ def test_a_batch_for_one_bucket_leaves_all_other_files(spark, table, load):
     assert spark.table(table).count() == 1000
 
 
+def test_large_loads_are_written_without_a_shuffle(spark, table):
+    rows = spark.range(0, 1000, numPartitions=4).select(F.col("id").alias("k"), F.lit("a").alias("v"))
+    buckets.create(rows, table, ["k"], 2, gather=False)
+    assert len(files(spark, table)) == 8  # one for each task and bucket
+    tables.upsert(numbered(spark, 0, 10, "b"), table, ["k"])
+    assert spark.table(table).count() == 1000 and spark.table(table).where("v = 'b'").count() == 10
+
+
 def test_repeating_an_upsert_writes_nothing(spark, table, tmp_path):
     buckets.create(numbered(spark, 0, 100, "a"), table, ["k"], 4)
     batch = numbered(spark, 50, 120, "a")

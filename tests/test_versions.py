@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.jobs import recovery
 from tessera.operators import buckets, tables, versions
 from tests.helpers import as_bag, spark_rows
 
@@ -66,3 +67,26 @@ def test_differences_between_versions(spark):
     assert tuple(versions.differences(old, new, ["k"]).first()) == (4, 1, 1, 1)
     assert tuple(versions.differences(None, new, ["k"]).first()) == (4, 4, 0, 0)
     assert tuple(versions.differences(old, new.where("false"), ["k"]).first()) == (0, 0, 4, 0)
+
+
+def test_a_report_compares_restored_rows_only_once(spark, table, monkeypatch):
+    class Lake:
+        def __init__(self):
+            self.spark = spark
+
+        def entity(self, name):
+            return name
+
+        silver_table = entity
+
+    buckets.create(numbered(spark, 0, 9, "1"), f"{table}_numbers", ["k"], 2)
+    for batch, load in ((numbered(spark, 5, 12, "2"), tables.upsert), (numbered(spark, 8, 10, "3"), None)):
+        versions.note(spark, f"{table}_numbers", "before")
+        load(batch, f"{table}_numbers", ["k"]) if load else tables.overwrite_merge_schema(batch, f"{table}_numbers")
+    versions.note(spark, f"{table}_numbers", "replaced")
+    versions.restore(spark, f"{table}_numbers", 1, "restored")
+    compared, differences = [], versions.differences
+    monkeypatch.setattr(versions, "differences", lambda *sides: compared.append(1) or differences(*sides))
+    rows = [tuple(r)[2:6] for r in recovery.version_report(Lake(), f"{table}_numbers", ["k"], "k").collect()]
+    assert rows == [(9, 9, 0, 0), (12, 3, 0, 4), (2, 0, 10, 2), (12, 10, 0, 2)]
+    assert len(compared) == 3
