@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.jobs import audit
 from tessera.jobs.lakehouse import Lakehouse, utc_now
 from tessera.operators import buckets, identity, tables
+from tessera.session import scratch_folder
 from tessera.sources.catalog import quote
 
 DIMENSION, FACT = "dim_spending_location", "fact_location_spending"
@@ -29,16 +30,18 @@ def load_amounts(lake: Lakehouse, amounts: DataFrame, load: int) -> None:
     lake.namespace.ensure_database(*lake.gold_schema)
     dimension, fact = lake.gold_table(DIMENSION), lake.gold_table(FACT)
     tables.create_typed_table(spark, dimension, spark.createDataFrame([], DIMENSION_DDL).schema)
-    places = amounts.select(*PLACE).distinct().withColumn("first_load", F.lit(load))
-    identity.assign_identity(places, dimension, "LocationId", PLACE)
-
-    known = lake.gold(DIMENSION).select("LocationId", *[F.col(c).alias(f"_{c}") for c in PLACE])
-    here = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PLACE]
-    placed = amounts.join(known, here[0] & here[1]).select(AMOUNT_ID, "QuarterlyReportId", "LocationId", "Allocation", "Expenditure")
-    if tables.exists(spark, fact):
-        tables.upsert(placed, fact, [AMOUNT_ID])
-    else:
-        buckets.create(placed, fact, [AMOUNT_ID], lake.buckets)
+    with scratch_folder(spark, "amounts") as work:
+        amounts.write.parquet(work)  # computed once, read for the places and for the fact
+        amounts = spark.read.schema(amounts.schema).parquet(work)
+        places = amounts.select(*PLACE).distinct().withColumn("first_load", F.lit(load))
+        identity.assign_identity(places, dimension, "LocationId", PLACE)
+        known = lake.gold(DIMENSION).select("LocationId", *[F.col(c).alias(f"_{c}") for c in PLACE])
+        here = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PLACE]
+        placed = amounts.join(known, here[0] & here[1]).select(AMOUNT_ID, "QuarterlyReportId", "LocationId", "Allocation", "Expenditure")
+        if tables.exists(spark, fact):
+            tables.upsert(placed, fact, [AMOUNT_ID])
+        else:
+            buckets.create(placed, fact, [AMOUNT_ID], lake.buckets, gather=False)
     at = utc_now()
     audit.append(spark, lake.log_table, [
         audit.AuditRecord(audit.STAGE_GOLD, name, audit.OP_REFRESH, audit.SUCCESS, at, gold_count=lake.gold(name).count())

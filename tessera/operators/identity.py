@@ -49,6 +49,8 @@ def assign_identity(
 
     Existing rows keep their ids; repeated keys in ``new_rows`` get one id, and so does a NULL key.
     """
+    from tessera.operators.cleanse import keep_greatest_version
+
     spark = new_rows.sparkSession
     existing = spark.table(table)
     keys = [quote(k) for k in natural_key]
@@ -56,12 +58,8 @@ def assign_identity(
     def same(a: str, b: str) -> Column:
         return reduce(and_, [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys])
 
-    fresh = new_rows.select(*keys).distinct().alias("n").join(existing.select(*keys).alias("e"), same("n", "e"), "left_anti")
     start = existing.agg(F.coalesce(F.max(quote(id_column)), F.lit(0))).first()[0]
     rest = [c for c in new_rows.columns if c not in natural_key and c != id_column]
-    if rest:
-        from tessera.operators.cleanse import keep_greatest_version
-
-        latest = keep_greatest_version(new_rows.select(*keys, *[quote(c) for c in rest]), natural_key)
-        fresh = latest.alias("n").join(fresh.alias("f"), same("n", "f"), "left_semi")
+    latest = keep_greatest_version(new_rows.select(*keys, *[quote(c) for c in rest]), natural_key)
+    fresh = latest.alias("n").join(existing.select(*keys).alias("e"), same("n", "e"), "left_anti")
     tables.insert_columns(with_identity(fresh, id_column, int(start)), table)
