@@ -59,9 +59,9 @@ def write_gold(lake: Lakehouse, name: str, frame: DataFrame) -> None:
     if tables.exists(lake.spark, table):
         if sources and not buckets.layout(lake.spark, table).sources:
             frame = frame.drop(*sources)
-        tables.overwrite_merge_schema(frame, table)
+        tables.overwrite_merge_schema(frame, table, gather=False)
     elif keys:
-        buckets.create(frame, table, keys, lake.buckets, [s for s in sources if s in frame.columns])
+        buckets.create(frame, table, keys, lake.buckets, [s for s in sources if s in frame.columns], gather=False)
     else:
         tables.write_new(frame, table)
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import runs
-from tessera.jobs.refresh import silver_to_gold
+from tessera.jobs.lakehouse import Lakehouse
+from tessera.jobs.refresh import silver_to_gold, write_gold
 from tessera.jobs.updates import apply_updates
 from tessera.operators import buckets, identity, tables
 from tessera.plans import gold
@@ -53,6 +54,16 @@ def test_large_loads_are_written_without_a_shuffle(spark, table):
     assert spark.table(table).count() == 1000 and spark.table(table).where("v = 'b'").count() == 10
 
 
+def test_gold_rows_are_written_by_the_tasks_that_make_them(spark, tmp_path):
+    lake = Lakehouse.isolated(spark, str(tmp_path), buckets=2)
+    lake.namespace.ensure_database(*lake.gold_schema)
+    rows = spark.range(0, 1000, numPartitions=4).select(F.col("id").alias("ProjectId"), F.lit(1).alias("BudgetAllocation"))
+    for _ in range(2):
+        write_gold(lake, "fact_budget_spending_by_program", rows)
+        assert len(files(spark, lake.gold_table("fact_budget_spending_by_program"))) == 8
+    assert lake.gold("fact_budget_spending_by_program").count() == 1000
+
+
 def test_repeating_an_upsert_writes_nothing(spark, table, tmp_path):
     buckets.create(numbered(spark, 0, 100, "a"), table, ["k"], 4)
     batch = numbered(spark, 50, 120, "a")
