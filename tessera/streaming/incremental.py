@@ -3,7 +3,7 @@ merge each micro-batch into silver.
 
 The file source records consumed files in the checkpoint, so a restart neither
 skips nor repeats a file and a later run reads only files not yet seen.  Each
-micro-batch is cleansed like a batch load (one version per key) and merged into
+micro-batch is cleansed like a batch load and merged into
 the silver table keeping, per key, the greatest version; that merge is
 idempotent and order-independent, so a micro-batch replayed after a failure,
 or any other split of the files into micro-batches, ends in the same table.
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.jobs import audit
 from tessera.jobs.lakehouse import utc_now
 from tessera.operators import tables
-from tessera.operators.cleanse import cleanse
+from tessera.operators.cleanse import cleansing_columns
 from tessera.sources.control import ColumnMapping
 
 STAGE_STREAM = "bronze_to_silver_stream"
@@ -80,17 +80,14 @@ def curate_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         from pyspark.sql import Observation
 
-        raw_n, curated_n = Observation("raw_rows"), Observation("curated_rows")
-        curated = cleanse(batch.observe(raw_n, F.count(F.lit(1)).alias("n")), mappings, lenient=lenient)
-        staged = tables.stage(curated.frame.observe(curated_n, F.count(F.lit(1)).alias("n")), "stream_batch")
-        try:
-            tables.merge_greatest(batch.sparkSession.table(staged), target_table, keys)
-        finally:
-            tables.drop(batch.sparkSession, staged)
+        raw_n = Observation("raw_rows")
+        counted = batch.observe(raw_n, F.count(F.lit(1)).alias("n"))
+        versions = counted.select(*cleansing_columns(batch.schema, mappings, lenient=lenient))
+        curated = tables.merge_greatest(versions, target_table, keys)
         if log_table:
             log_batch(
                 batch.sparkSession, log_table, entity, batch_id,
-                bronze_count=int(raw_n.get["n"]), silver_count=int(curated_n.get["n"]),
+                bronze_count=int(raw_n.get["n"]), silver_count=curated,
             )
 
     stream = file_stream(spark, source_dir, raw_schema, files_per_batch=files_per_batch)

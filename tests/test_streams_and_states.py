@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tessera import runs
 from tessera.jobs import curation
-from tessera.operators import buckets
+from tessera.operators import buckets, tables
 from tessera.sources.control import collect_mappings, mappings_of
 from tessera.sources.raw import scan_declared
 from tessera.streaming import checked_amounts, incremental, rollups
@@ -134,3 +134,26 @@ def test_amounts_move_between_valid_and_quarantine(spark, small_dir):
             2: (4, ["unknown_tract", "unknown_report", "missing_allocation", "negative_expenditure"]), 4: (6, ["missing_tract"]),
         }
         assert {r[0]: r.UpdateId for r in lake.gold(checked_amounts.VALID_TABLE).collect()} == {1: 5, 3: None}
+
+
+@pytest.fixture()
+def many_tasks(spark):
+    """Small results stay dealt over all tasks, as large ones are."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def files_per_bucket(spark, name: str) -> float:
+    return len(buckets.read(spark, name).inputFiles()) / len(buckets.folders(spark, name))
+
+
+def test_several_tasks_write_each_bucket_of_a_merge(spark, many_tasks):
+    name = f"m_{uuid.uuid4().hex[:8]}"
+    for first in (0, 500):
+        rows = spark.range(first, first + 1000).select(F.col("id").alias("k"), F.lit(first).alias("v"))
+        assert tables.merge_greatest(rows.unionByName(rows), name, ["k"], count=2) == 1000
+        assert files_per_bucket(spark, name) > 1
+    assert spark.table(name).groupBy("v").count().orderBy("v").collect() == [(0, 500), (500, 1000)]
