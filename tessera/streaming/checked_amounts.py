@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.jobs.lakehouse import Lakehouse
 from tessera.operators import buckets, tables
-from tessera.operators.cleanse import cleansing_columns, keep_greatest_version
+from tessera.operators.cleanse import cleansing_columns
 from tessera.plans.quality import validate_amounts
 from tessera.sources.catalog import quote
 from tessera.sources.control import ColumnMapping
@@ -32,30 +32,28 @@ QUARANTINE_TABLE = "stream_census_amount_quarantine"
 
 
 def place_amounts(lake: Lakehouse, versions: DataFrame, tracts: DataFrame, reports: DataFrame) -> tuple[int, int]:
-    """Take in cleansed versions (the id, ``UpdateId``, other silver columns); valid and quarantined amounts among them."""
+    """Take in cleansed versions (the id first, ``UpdateId``, other silver columns); valid and quarantined amounts among them."""
     spark = lake.spark
     valid, quarantine = lake.gold_table(VALID_TABLE), lake.gold_table(QUARANTINE_TABLE)
-    staged = tables.stage(keep_greatest_version(versions, [KEY]), "amount_versions")
+    if not tables.exists(spark, quarantine):
+        lake.namespace.ensure_database(*lake.gold_schema)
+        none = versions.where("false")
+        buckets.create(none, valid, [KEY], lake.buckets)
+        buckets.create(none.withColumn("reasons", F.array().cast("array<string>")), quarantine, [KEY], lake.buckets)
+    touched = buckets.touched(versions, buckets.layout(spark, valid))
+    columns = [quote(c) for c in versions.columns]
+    stored = buckets.read(spark, valid, touched).unionByName(buckets.read(spark, quarantine, touched).select(*columns))
+    both = stored.withColumn("_fresh", F.lit(False)).unionByName(versions.withColumn("_fresh", F.lit(True)))
+    version = F.max(F.struct(*[c for c in columns if c != quote(KEY)])).alias("_version")
+    latest = both.groupBy(KEY).agg(version, F.max("_fresh").alias("_fresh")).select(KEY, "_version.*", "_fresh")
+    checked = tables.stage(validate_amounts(latest, tracts, reports), "checked_amounts")
     try:
-        fresh = spark.table(staged)
-        if not tables.exists(spark, quarantine):
-            lake.namespace.ensure_database(*lake.gold_schema)
-            none = fresh.where("false")
-            buckets.create(none, valid, [KEY], lake.buckets)
-            buckets.create(none.withColumn("reasons", F.array().cast("array<string>")), quarantine, [KEY], lake.buckets)
-        touched = buckets.touched(fresh, buckets.layout(spark, valid))
-        columns = [quote(c) for c in fresh.columns]
-        stored = buckets.read(spark, valid, touched).unionByName(buckets.read(spark, quarantine, touched).select(*columns))
-        checked = tables.stage(
-            validate_amounts(keep_greatest_version(stored.unionByName(fresh), [KEY]), tracts, reports), "checked_amounts"
-        )
-        rows, bad = spark.table(checked), F.size("reasons") > 0
-        buckets.replace(rows.where(bad), quarantine, touched)
-        buckets.replace(rows.where(~bad).select(*columns), valid, touched)
-        mine = rows.join(fresh.select(KEY), KEY, "left_semi").agg(F.count_if(~bad), F.count_if(bad)).first()
-        tables.drop(spark, checked)
+        rows, bad, gather = spark.table(checked), F.size("reasons") > 0, len(touched) == 1
+        buckets.replace(rows.where(bad).drop("_fresh"), quarantine, touched, gather=gather)
+        buckets.replace(rows.where(~bad).select(*columns), valid, touched, gather=gather)
+        mine = rows.where("_fresh").agg(F.count_if(~bad), F.count_if(bad)).first()
     finally:
-        tables.drop(spark, staged)
+        tables.drop(spark, checked)
     return mine[0], mine[1]
 
 

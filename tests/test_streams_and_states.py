@@ -157,3 +157,15 @@ def test_several_tasks_write_each_bucket_of_a_merge(spark, many_tasks):
         assert tables.merge_greatest(rows.unionByName(rows), name, ["k"], count=2) == 1000
         assert files_per_bucket(spark, name) > 1
     assert spark.table(name).groupBy("v").count().orderBy("v").collect() == [(0, 500), (500, 1000)]
+
+
+def test_several_tasks_write_each_bucket_of_checked_amounts(spark, small_dir, many_tasks):
+    lake = runs.loaded_lakehouse(spark, small_dir)
+    lake.buckets = 2
+    amounts = spark.range(1000).select(
+        F.col("id").alias("QuarterlyCensusAmountsId"), F.lit(None).cast("bigint").alias("UpdateId"), F.lit(1).alias("QuarterlyReportId"),
+        F.lit(1).alias("CensusTractId"), F.lit(1).alias("Allocation"), F.lit(1).alias("Expenditure"),
+    )
+    known = spark.range(1, 2).select(F.col("id").alias("CensusTractId"), F.col("id").alias("QuarterlyReportId"))
+    assert checked_amounts.place_amounts(lake, amounts.unionByName(amounts), known, known) == (1000, 0)
+    assert files_per_bucket(spark, lake.gold_table(checked_amounts.VALID_TABLE)) > 1
