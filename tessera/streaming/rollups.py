@@ -9,10 +9,10 @@ micro-batch is applied in ``foreachBatch`` against two tables:
   behind each sum (a sum over no values is NULL), and the location of the state
   that they belong to.
 
-For a micro-batch, the versions that beat the stored ones are found with one
-join on the key; their old contributions are withdrawn and the new ones added
-as signed deltas, aggregated per group (map-side first), and folded into the
-totals.  The next state is written first but not yet put in place, then the totals
+For a micro-batch, one grouping by key finds the versions that beat the stored ones and
+writes the next state.  Its files note, beside each row that won, the version it replaced,
+so the old contributions are withdrawn and the new ones added without another shuffle of the
+state: as signed deltas, aggregated per group (map-side first), and folded into the totals.  The next state is not yet put in place when it is written; then follow the totals
 that name it, and then the state table is pointed to it.  A run that starts after a
 stop in between does that last step first.  So totals and state always belong
 together, and rows that arrive again, in a repeated micro-batch or through a stream
@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import buckets, tables
-from tessera.operators.cleanse import keep_greatest_version
 from tessera.sources.catalog import quote
 
 _STATE = "_state"
+#: In the files of the state only: whether the last write brought the row, and the version that it replaced.
+_WON, _BEFORE = "_won", "_before"
 
 
 @dataclass
@@ -63,19 +64,31 @@ class KeyedRollup:
         """Fold one micro-batch of versions into state and totals."""
         spark = batch.sparkSession
         self._finish_last(spark)
-        versions = keep_greatest_version(batch, self.keys)
         if not tables.exists(spark, self.state_table):
-            buckets.create(versions.where("false"), self.state_table, self.keys, buckets.BUCKETS)
-        staged = tables.stage(versions, "rollup_batch")
-        try:
-            fresh = spark.table(staged)
-            touched = buckets.touched(fresh, buckets.layout(spark, self.state_table))
-            stored = buckets.read(spark, self.state_table, touched).select(*[quote(c) for c in fresh.columns])
-            place = buckets.prepare(keep_greatest_version(stored.unionByName(fresh), self.keys), self.state_table, touched)
-            self._fold(spark, fresh, stored, place)
-            buckets.point_to(spark, self.state_table, place)
-        finally:
-            tables.drop(spark, staged)
+            buckets.create(batch.where("false"), self.state_table, self.keys, buckets.BUCKETS)
+        touched = buckets.touched(batch, buckets.layout(spark, self.state_table))
+        stored = buckets.read(spark, self.state_table, touched).select(*[quote(c) for c in batch.columns])
+        following = self._next_state(stored, batch)
+        place = buckets.prepare(following, self.state_table, touched, gather=len(touched) == 1)
+        written = [path for bucket, path in buckets.folders_at(place).items() if bucket in touched]
+        if written:
+            self._fold(spark, spark.read.schema(following.schema).parquet(*written).where(_WON), place)
+        buckets.point_to(spark, self.state_table, place)
+
+    def _next_state(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The greatest version of every key, whether it is a new one, and the version that it then replaces."""
+        others = [quote(c) for c in fresh.columns if c not in self.keys]
+        both = stored.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
+        old, new = (F.max(F.when(F.col("_fresh") == side, F.struct(*others))) for side in (False, True))
+        latest = both.groupBy(*[quote(k) for k in self.keys]).agg(old.alias("_old"), new.alias("_new"))
+        won = F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+        state = latest.withColumn(_WON, won).select(
+            "*", F.when(F.col(_WON), F.col("_new")).otherwise(F.col("_old")).alias("_version"),
+            F.when(F.col(_WON), F.col("_old")).alias(_BEFORE),
+        )
+        return state.select(
+            *[F.col(quote(c)) if c in self.keys else F.col(f"_version.{quote(c)}").alias(c) for c in fresh.columns], _WON, _BEFORE
+        )
 
     def _finish_last(self, spark: SparkSession) -> None:
         """Put the state in place that the totals belong to, if a run stopped before it did."""
@@ -84,13 +97,9 @@ class KeyedRollup:
             if row and row[0] != buckets.location(spark, self.state_table):
                 buckets.point_to(spark, self.state_table, row[0])
 
-    def _fold(self, spark: SparkSession, fresh: DataFrame, stored: DataFrame, place: str) -> None:
-        others = [c for c in fresh.columns if c not in self.keys]
-        old = stored.select(*[quote(k) for k in self.keys], F.struct(*[quote(c) for c in others]).alias("_old"))
-        cmp = fresh.select("*", F.struct(*[quote(c) for c in others]).alias("_new")).join(old, list(self.keys), "left")
-        winners = cmp.where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
-        added = winners.select(*[quote(k) for k in self.keys], "_new.*")
-        withdrawn = winners.where(F.col("_old").isNotNull()).select(*[quote(k) for k in self.keys], "_old.*")
+    def _fold(self, spark: SparkSession, winners: DataFrame, place: str) -> None:
+        added = winners.drop(_WON, _BEFORE)
+        withdrawn = winners.where(F.col(_BEFORE).isNotNull()).select(*[quote(k) for k in self.keys], f"{_BEFORE}.*")
         deltas = self._deltas(added, 1).unionByName(self._deltas(withdrawn, -1))
         sums = [F.sum("_rows").alias("_rows")]
         for m in self.measures:
@@ -129,7 +138,7 @@ def run_rollup(
 ) -> StreamingQuery:
     """Start an ``availableNow`` run folding every new micro-batch into ``rollup``.
 
-    ``prepare`` turns a raw micro-batch into keyed versions (cleansing).
+    ``prepare`` turns a raw micro-batch into keyed versions (cleansing), of which a key may have several.
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
         rollup.apply(prepare(batch))

@@ -169,3 +169,11 @@ def test_several_tasks_write_each_bucket_of_checked_amounts(spark, small_dir, ma
     known = spark.range(1, 2).select(F.col("id").alias("CensusTractId"), F.col("id").alias("QuarterlyReportId"))
     assert checked_amounts.place_amounts(lake, amounts.unionByName(amounts), known, known) == (1000, 0)
     assert files_per_bucket(spark, lake.gold_table(checked_amounts.VALID_TABLE)) > 1
+
+
+def test_several_tasks_write_each_bucket_of_the_state(spark, rollup, many_tasks):
+    rows = spark.range(4000).select(F.col("id").cast("int").alias("k"), F.lit("a").alias("g"), F.lit(1).alias("v"))
+    rollup.apply(rows.unionByName(rows))
+    assert files_per_bucket(spark, rollup.state_table) > 1
+    rollup.apply(rows.where("k < 1000").withColumn("g", F.lit("b")))
+    assert totals(spark, rollup) == {"a": (3000, 3000), "b": (1000, 1000)}
