@@ -54,6 +54,16 @@ def test_large_loads_are_written_without_a_shuffle(spark, table):
     assert spark.table(table).count() == 1000 and spark.table(table).where("v = 'b'").count() == 10
 
 
+def test_bucket_files_take_less_room_than_plain_ones(spark, table, tmp_path):
+    rows = spark.range(0, 20000, numPartitions=1).select(F.col("id").alias("k"), F.concat(F.col("id") % 997, F.lit(" Main Street")).alias("v"))
+    rows.write.parquet(str(tmp_path / "plain"))
+    buckets.create(rows, table, ["k"], 1)
+    stored, plain = ([os.path.getsize(f.removeprefix("file://")) for f in frame.inputFiles()] for frame in (
+        spark.table(table), spark.read.parquet(str(tmp_path / "plain"))
+    ))
+    assert sum(stored) < 0.9 * sum(plain)
+
+
 def test_gold_rows_are_written_by_the_tasks_that_make_them(spark, tmp_path):
     lake = Lakehouse.isolated(spark, str(tmp_path), buckets=2)
     lake.namespace.ensure_database(*lake.gold_schema)
