@@ -11,6 +11,7 @@ directly or through others, form a component.
   are shuffled.
 * Nodes that share a prefix n-gram are candidates if their sizes allow a link
   (length filter) and enough n-grams follow the shared one (positional filter).
+* Of an n-gram's nodes, only those that these two filters leave a partner take part.
 * Before pairs are made and full sets fetched, the n-grams counted by class bound
   how much two sets must differ (suffix filter).  What passes is compared exactly, each pair once.
 
@@ -33,6 +34,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -227,10 +229,10 @@ def _sets(docs: DataFrame, join: Join, nodes: DataFrame) -> DataFrame:
     return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, column: str, accept: Callable[[bytes, bytes], bool]) -> DataFrame:
+def _compare(pairs: DataFrame, sets: DataFrame, column: Column, accept: Callable[[Any, Any], bool]) -> DataFrame:
     """The pairs (a, b) whose values of ``column`` are accepted."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col(column).alias("x")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col(column).alias("y")), "b"
+    both = pairs.join(sets.select(F.col("node").alias("a"), column.alias("x")), "a").join(
+        sets.select(F.col("node").alias("b"), column.alias("y")), "b"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,12 +244,14 @@ def _compare(pairs: DataFrame, sets: DataFrame, column: str, accept: Callable[[b
 
 
 def _links(docs: DataFrame, pairs: DataFrame, members: DataFrame, join: Join, folder: str) -> DataFrame:
-    """The pairs that link, stored in ``folder``.  Full sets are made only for pairs that the class counts leave open."""
-    def near(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.uint8).astype(np.int64), np.frombuffer(y, np.uint8).astype(np.int64)
-        if max(x.max(), y.max()) == 255:
-            return True
-        return (100 + join.percent) * np.abs(x - y).sum() <= (100 - join.percent) * (x.sum() + y.sum())
+    """The pairs that link, stored in ``folder``.  Full sets are made only for pairs that the classes leave open."""
+    def near(x: dict, y: dict) -> bool:
+        odd = np.bitwise_count(np.array(x["odd"]).view(np.uint64) ^ np.array(y["odd"]).view(np.uint64)).sum(dtype=np.int64)
+        size = x["size"] + y["size"]
+        if (100 + join.percent) * odd > (100 - join.percent) * size:
+            return False
+        x, y = (np.frombuffer(z["classes"], np.uint8).astype(np.int64) for z in (x, y))
+        return max(x.max(), y.max()) == 255 or (100 + join.percent) * np.abs(x - y).sum() <= (100 - join.percent) * size
 
     def equal(x: bytes, y: bytes) -> bool:
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -256,11 +260,11 @@ def _links(docs: DataFrame, pairs: DataFrame, members: DataFrame, join: Join, fo
 
     nodes = members.where(F.col("node").isNotNull()).dropDuplicates(["node"])
     with scratch_folder(docs.sparkSession, "pairs") as own:
-        open_ = _stored(_compare(pairs, nodes, "classes", near), own)
+        open_ = _stored(_compare(pairs, nodes, F.struct("size", "classes", "odd"), near), own)
         ends = open_.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = _stored(nodes.select("node", _key()).join(ends, "node"), own)
         sets = _stored(_sets(docs, join, wanted), own)
-        return _stored(_compare(open_, sets, "grams", equal), folder)
+        return _stored(_compare(open_, sets, F.col("grams"), equal), folder)
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -291,17 +295,28 @@ def components(links: DataFrame, folder: str) -> DataFrame:
 def _shared_postings(docs: DataFrame, join: Join) -> DataFrame:
     """Postings of n-grams with more than one node, and all postings of n-grams that are split."""
     counts = _count(docs.select("text"), lambda batch: ngram_sets(batch["text"], join.words))
+    _free_shuffles(docs.sparkSession)
     group = Window.partitionBy("gram", "split")
     # A node that is alone in its part, the first one included, may meet others of the n-gram's nodes in another part.
     shared = (F.min("node").over(group) != F.max("node").over(group)) | (F.col("parts") > 1)
     return _postings(docs, join, counts).withColumn("shared", shared).where("shared").select("gram", "node", "size", "position")
 
 
-def _still_open(postings: DataFrame, joined: DataFrame) -> DataFrame:
-    """Postings of n-grams whose nodes lie in different components, with the component."""
-    placed = postings.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("gram").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    return placed.join(mixed.select("gram"), "gram")
+def _still_open(postings: DataFrame, join: Join) -> DataFrame:
+    """Postings by which their node may still link with a node of another component.
+
+    Most n-grams that texts share come from common passages, at places where the positional filter
+    leaves no pair.  Each posting is tested against the first position of every size among the n-gram's
+    nodes, not against all nodes, so frequent n-grams stay cheap.  What has no partner now gets none later,
+    as components only grow.
+    """
+    sizes = postings.groupBy("gram", "size").agg(
+        F.min("position").alias("position"), F.min("component").alias("least"), F.max("component").alias("greatest")
+    )
+    other = (F.col("x.component") != F.col("y.least")) | (F.col("x.component") != F.col("y.greatest"))
+    return postings.alias("x").join(
+        sizes.alias("y"), (F.col("x.gram") == F.col("y.gram")) & other & _may_link("x", "y", join), "left_semi"
+    )
 
 
 def _led_pairs(postings: DataFrame, join: Join, turn: int) -> DataFrame:
@@ -349,12 +364,15 @@ def find_near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
     spark = docs.sparkSession
     with scratch_folder(spark, "near-copies") as folder:
         members = _stored(_members(docs, join), folder)
-        postings = _stored(_shared_postings(docs, join), folder).withColumn("component", F.col("node"))
+        with scratch_folder(spark, "postings") as own:
+            postings = _stored(_shared_postings(docs, join), own).withColumn("component", F.col("node"))
+            postings = _stored(_still_open(postings, join), folder)
         pairs = _stored(_led_pairs(postings, join, 0), folder)
         compared, links = pairs, _links(docs, pairs, members, join, folder)
         joined = components(links, folder)
         for turn in range(1, TURNS + 1):
-            postings = _stored(_still_open(postings.drop("component"), joined), folder)
+            placed = postings.drop("component").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            postings = _stored(_still_open(placed, join), folder)
             pairs = _led_pairs(postings, join, turn) if turn < TURNS else _open_pairs(postings, members, join)
             pairs = _stored(pairs.join(compared, ["a", "b"], "left_anti"), folder)
             compared = compared.unionByName(pairs)

@@ -166,6 +166,25 @@ def test_near_copies_match_brute_force(documents, monkeypatch, leaders):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_leave_out_common_passages_that_allow_no_link(documents, monkeypatch):
+    """Made-up texts, each pair of which shares one passage."""
+    texts = [
+        " ".join(f"w{min(i, j)}.{max(i, j)}.{k}" for j in range(8) if j != i for k in range(60)) for i in range(8)
+    ]
+    seen = []
+    open_pairs = near_copies._open_pairs
+
+    def watched(postings, *rest):
+        seen.extend(postings.collect())
+        return open_pairs(postings, *rest)
+
+    monkeypatch.setattr(near_copies, "_open_pairs", watched)
+    rows = near_copies.find_near_copies(documents(texts)).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in rows)
+    # Sets of one size that meet so late have too few n-grams left in common.
+    assert seen and all(7 * p["position"] <= p["size"] for p in seen)
+
+
 def test_near_copies_meet_when_their_ngrams_are_split(documents):
     texts = [f"{prose(60, pair)} {end}" for pair in range(24) for end in ("one", "two")]
     rows = near_copies.find_near_copies(documents(texts), near_copies.Join(hot=1)).collect()
